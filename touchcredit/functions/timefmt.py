@@ -145,6 +145,21 @@ def format_key(key: Column, grain: str) -> Column:
     return _assemble(_parts(key), normalize_grain(grain))
 
 
+def bucket_key_by(ms: Column, grain: Column, tz: str = "UTC") -> Column:
+    """:func:`bucket_key` with the grain taken per row from a column holding a
+    normalized grain name."""
+    out = None
+    for g in GRAIN_PATTERNS:
+        k = bucket_key(ms, g, tz)
+        out = F.when(grain == F.lit(g), k) if out is None else out.when(grain == F.lit(g), k)
+    return out
+
+
+def format_key_by(key: Column, grain: Column) -> Column:
+    """:func:`format_key` with the grain taken per row from a column."""
+    return format_bucket_by(key, grain, "UTC")
+
+
 def format_all_buckets(ms: Column, tz: str = "UTC") -> dict[str, Column]:
     """All seven grains of one time, sharing the field arithmetic."""
     p = _parts(local_wall_ms(ms, tz))

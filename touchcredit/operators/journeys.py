@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.timefmt import bucket_key
+from touchcredit.functions.timefmt import bucket_key, bucket_key_by
 from touchcredit.functions.vocabulary import PATH_SEP, SINGLE_GOAL, SINGLE_GOAL_TIME
 
 # Touches per piece when a journey's touches are gathered into one row.
@@ -64,7 +64,7 @@ def select_journeys(marked: DataFrame, converted: bool) -> DataFrame:
 def credit_rows(
     marked: DataFrame,
     keys: Sequence[str] = ("user_id",),
-    grain: str = "day",
+    grain: str | Column = "day",
     tz: str = "UTC",
     extra_group: Sequence[str] = (),
 ) -> DataFrame:
@@ -86,11 +86,15 @@ def credit_rows(
     keys = list(keys)
     extra = list(extra_group)
     in_path = F.col("in_path")
+
+    def bucket(ms: Column) -> Column:
+        return bucket_key_by(ms, grain, tz) if isinstance(grain, Column) else bucket_key(ms, grain, tz)
+
     grouped = marked.groupBy(
         *keys,
         "journey_no",
         F.when(in_path, F.col("channel")).alias("channels"),
-        F.when(in_path, bucket_key(F.col("ts_ms"), grain, tz)).alias("touch_key"),
+        F.when(in_path, bucket(F.col("ts_ms"))).alias("touch_key"),
         *[F.when(in_path, F.col(c)).alias(c) for c in extra],
     ).agg(F.count(F.lit(1)).alias("_c"), F.max(F.when(in_path, F.col("ts_ms"))).alias("_last_ts"))
 
@@ -102,13 +106,13 @@ def credit_rows(
     with_f = with_k.withColumn("_f", F.sum("_c").over(per_channel))
 
     single = F.col("_k") == F.lit(0)
-    zero_key = bucket_key(F.lit(SINGLE_GOAL_TIME).cast("long"), grain, tz)
+    zero_key = bucket(F.lit(SINGLE_GOAL_TIME).cast("long"))
     return with_f.where(single | F.col("channels").isNotNull()).select(
         *keys,
         "journey_no",
         F.when(single, F.lit(SINGLE_GOAL)).otherwise(F.col("channels")).alias("channels"),
         F.when(single, zero_key).otherwise(F.col("touch_key")).alias("touch_key"),
-        F.when(single, zero_key).otherwise(bucket_key(F.col("_last"), grain, tz)).alias("conv_key"),
+        F.when(single, zero_key).otherwise(bucket(F.col("_last"))).alias("conv_key"),
         *extra,
         F.when(single, F.lit(1.0)).otherwise(F.col("_c") / (F.col("_k") * F.col("_f"))).alias("shapley_value"),
         F.when(single, F.lit(0)).otherwise(F.col("_c")).cast("long").alias("touches"),
