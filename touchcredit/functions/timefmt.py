@@ -50,7 +50,8 @@ def _check_zone(tz: str) -> None:
             raise ValueError(f"unknown time zone {tz!r}") from exc
 
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def local_wall_ms(ms: Column, tz: str = "UTC") -> Column:
@@ -59,9 +60,9 @@ def local_wall_ms(ms: Column, tz: str = "UTC") -> Column:
     off = fixed_offset_ms(tz)
     if off is not None:
         return ms + F.lit(off) if off else ms
-    utc_wall = F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, local)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), local)
 
 
 def normalize_grain(grain: str) -> str:
@@ -222,9 +223,9 @@ def local_date_ms_column(text: Column, tz: str = "+03:00") -> Column:
         return F.unix_date(day).cast("long") * F.lit(MS_PER_DAY) - F.lit(off)
     _check_zone(tz)
     wall = day.cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, F.convert_timezone(F.lit(tz), F.lit("UTC"), wall))
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), F.convert_timezone(F.lit(tz), F.lit("UTC"), wall))
 
 
 def ntz_to_epoch_ms(ts: Column) -> Column:
     """Epoch ms of a ``timestamp_ntz`` read as UTC wall time (session zone free)."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), ts)
