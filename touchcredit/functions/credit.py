@@ -47,16 +47,28 @@ def is_time_element(x: Column) -> Column:
     return x.rlike(TIME_ELEMENT_PATTERN) & x.try_cast("bigint").isNotNull()
 
 
+def _separators(text: Column, sep: str) -> Column:
+    """Number of separators in a string, with plain string functions."""
+    return (F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))) / F.lit(len(sep))
+
+
 def path_fault(path: Column, timeline: Column, sep: str = PATH_SEP) -> Column:
-    """Name of the first fault of a path row, or null for a valid row."""
+    """Name of the first fault of a path row, or null for a valid row.
+
+    Checks run on the whole strings: list lengths compare separator counts,
+    and the timeline is checked by one regular expression, with a per-element
+    range check only for elements long enough to overflow a bigint.
+    """
     p = strip_trailing_separators(path, sep)
     t = strip_trailing_separators(timeline, sep)
-    times = split_path(t, sep)
+    q = _quoted(sep)
+    well_formed = t.rlike(f"^-?[0-9]+({q}-?[0-9]+)*$")
+    in_range = ~t.rlike("[0-9]{19}") | F.forall(split_path(t, sep), is_time_element)
     return (
         F.when(path.isNull() | timeline.isNull(), F.lit(FAULT_NULL))
         .when((p == F.lit("")) | (t == F.lit("")), F.lit(FAULT_EMPTY))
-        .when(F.size(split_path(p, sep)) != F.size(times), F.lit(FAULT_LENGTH))
-        .when(~F.forall(times, is_time_element), F.lit(FAULT_TIME))
+        .when(_separators(p, sep) != _separators(t, sep), F.lit(FAULT_LENGTH))
+        .when(~(well_formed & in_range), F.lit(FAULT_TIME))
     )
 
 
@@ -76,11 +88,21 @@ def distinct_count(channels: Column) -> Column:
 def path_weights(channels: Column) -> Column:
     """Credit of every touch of a path, in path order: ``1 / k / f``.
 
-    Work per path is quadratic in its length; a path is one row, so this stays
-    bounded by the longest single path and never by the data volume.
+    The occurrences of a channel are counted as the path's size minus the size
+    of the path with that channel removed; ``array_remove`` is a compiled loop,
+    so only the outer per-touch step is an interpreted lambda. Work per path is
+    quadratic in its length and bounded by the longest single path, never by
+    the data volume.
     """
-    k = distinct_count(channels)
-    return F.transform(
-        channels,
-        lambda c: F.lit(1.0) / k / F.size(F.filter(channels, lambda x: x == c)),
-    )
+    return F.transform(occurrences(channels), lambda f: F.lit(1.0) / distinct_count(channels) / f)
+
+
+def occurrences(channels: Column) -> Column:
+    """For every touch of a path, how often its channel occurs in the path.
+
+    ``array_remove`` is a compiled loop; the lambda only references the array
+    column itself, so a caller that materializes ``channels`` first pays one
+    pass over the path per touch and nothing more.
+    """
+    n = F.size(channels)
+    return F.transform(channels, lambda c: n - F.size(F.array_remove(channels, c)))

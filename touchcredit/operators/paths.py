@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.credit import path_channels, path_fault, path_times, path_weights
+from touchcredit.functions.credit import distinct_count, occurrences, path_channels, path_fault, path_times
 from touchcredit.functions.timefmt import bucket_key
 from touchcredit.functions.vocabulary import PATH_SEP
 
@@ -60,8 +60,12 @@ def touch_credits(parsed: DataFrame, grain: str = "day", tz: str = "UTC") -> Dat
     1), ``ts_ms``, ``touch_key`` and ``conv_key`` (bucket starts of the touch
     and of the path's last touch) and ``shapley_value`` (``1 / k / f``).
     """
-    zipped = F.arrays_zip(F.col("channels").alias("c"), F.col("times").alias("t"), path_weights(F.col("channels")).alias("w"))
-    exploded = parsed.select(
+    # The distinct count is computed once per path, before the explode, so it
+    # is never re-evaluated per touch.
+    per_path = parsed.select("channels", "times", distinct_count(F.col("channels")).alias("_k"))
+    zipped = F.arrays_zip(F.col("channels").alias("c"), F.col("times").alias("t"), occurrences(F.col("channels")).alias("f"))
+    exploded = per_path.select(
+        "_k",
         F.element_at("times", -1).alias("_last"),
         F.posexplode(zipped).alias("_pos", "_z"),
     )
@@ -71,5 +75,5 @@ def touch_credits(parsed: DataFrame, grain: str = "day", tz: str = "UTC") -> Dat
         F.col("_z.t").alias("ts_ms"),
         bucket_key(F.col("_z.t"), grain, tz).alias("touch_key"),
         bucket_key(F.col("_last"), grain, tz).alias("conv_key"),
-        F.col("_z.w").alias("shapley_value"),
+        (F.lit(1.0) / F.col("_k") / F.col("_z.f")).alias("shapley_value"),
     )
