@@ -28,7 +28,7 @@ FROM e
   SELECT v.run_id, v.hold_ms, v.start_ms, v.finish_ms, v.grain_used, v.depth_used, a.target_numbers, a.achieve_mode
   FROM v JOIN attribution_runs a USING (run_id) WHERE v.valid
 ), d AS (
-  SELECT DISTINCT ON (event_id) * FROM ad_touches WHERE src IN ('dcm', 'adriver', 'ga', 'bq') ORDER BY event_id, loaded_at
+  SELECT * FROM (SELECT DISTINCT ON (event_id) * FROM ad_touches ORDER BY event_id, loaded_at) WHERE src IN ('dcm', 'adriver', 'ga', 'bq')
 ), rt AS (
   SELECT r.run_id, r.depth_used AS depth, r.start_ms, r.achieve_mode, r.grain_used,
          coalesce(list_contains(r.target_numbers, d.goal_number), false) AS conv0, d.*

@@ -1,6 +1,6 @@
 -- Path rows of the standard run's converted journeys.
 WITH d AS (
-  SELECT DISTINCT ON (event_id) * FROM ad_touches WHERE hit_ms >= 1705698000000 AND hit_ms < 1709240400000 AND src IN ('dcm', 'adriver', 'ga', 'bq') ORDER BY event_id, loaded_at
+  SELECT * FROM (SELECT DISTINCT ON (event_id) * FROM ad_touches ORDER BY event_id, loaded_at) WHERE hit_ms >= 1705698000000 AND hit_ms < 1709240400000 AND src IN ('dcm', 'adriver', 'ga', 'bq')
 ), t AS (
   SELECT user_id, event_id, hit_ms AS ts_ms, CASE WHEN src IN ('ga', 'bq') THEN concat_ws('_>>_', coalesce(utm_source, 'null'), coalesce(utm_medium, 'null'), coalesce(utm_campaign, 'null'), coalesce(utm_content, 'null'), coalesce(utm_term, 'null'), coalesce(ga_sessioncount, 'null')) ELSE concat_ws('_>>_', coalesce(utm_source, 'null'), coalesce(utm_medium, 'null'), coalesce(utm_campaign, 'null'), coalesce(utm_content, 'null'), coalesce(utm_term, 'null')) END AS channel, coalesce(goal_number = '3', false) AS conv
   FROM d

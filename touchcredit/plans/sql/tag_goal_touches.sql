@@ -1,2 +1,2 @@
 -- Conversion flag for goals 3 and 12.
-SELECT DISTINCT event_id, user_id, hit_ms, coalesce(goal_number IN ('3', '12'), false) AS is_conversion FROM ad_touches
+SELECT event_id, user_id, hit_ms, coalesce(goal_number IN ('3', '12'), false) AS is_conversion FROM (SELECT DISTINCT ON (event_id) * FROM ad_touches ORDER BY event_id, loaded_at)

@@ -1,2 +1,3 @@
--- Touches from unknown or null sources.
-SELECT DISTINCT event_id, user_id, src FROM ad_touches WHERE src IS NULL OR NOT (src IN ('dcm', 'adriver', 'ga', 'bq'))
+-- Touches from unknown or null sources (values of the earliest-loaded delivery).
+SELECT event_id, user_id, src FROM (SELECT DISTINCT ON (event_id) * FROM ad_touches ORDER BY event_id, loaded_at)
+WHERE src IS NULL OR NOT (src IN ('dcm', 'adriver', 'ga', 'bq'))
