@@ -12,12 +12,14 @@ This operator computes the same running counts as a two-level prefix scan:
    so there are never more than ``max_hot_keys`` hot users and the hot list is
    safe to broadcast whatever the data volume.
 2. A hot user's touches are cut into time blocks of about ``block_rows`` rows;
-   every other user is one block. Per-block totals (a partial aggregate) are
-   prefix-summed per user; that table has one row per block, so even a hot user
-   contributes only ``rows / block_rows`` rows to it.
-3. Touches are joined to their block's offsets on ``(user, block)`` and a
-   window partitioned by ``(user, block)`` adds the running counts inside the
-   block. No task ever holds more than one block of one user.
+   every other user is one block. Per-block totals, computed from a narrow
+   projection of the touches (a partial aggregate), are prefix-summed per user;
+   that table has one row per block, so even a hot user contributes only
+   ``rows / block_rows`` rows to it.
+3. Touches are shuffled once, on ``(user, block)``; deliveries of one touch
+   meet there and the first is kept, a window partitioned by ``(user, block)``
+   adds the running counts inside the block, and the block's offsets are joined
+   on. No task ever holds more than one block of one user.
 
 Running counts are exact: blocks are contiguous, ordered ranges of the user's
 time line, and the order inside a block is the full touch order.
@@ -50,21 +52,35 @@ def number_touches(
     hot_rows: int | None = None,
     max_hot_keys: int | None = None,
     block_rows: int | None = None,
+    stats: DataFrame | None = None,
+    dedupe_by: str | None = None,
+    prefer: Sequence[str] = (),
+    keep: str | None = None,
 ) -> DataFrame:
     """Add per-user running counts to touches.
 
     ``touches`` has the ``keys`` columns (the user, or a run and a user),
-    ``ts_ms``, the ``order`` columns (unique per key after deduplication) and
-    ``is_conversion``. Added columns:
+    ``ts_ms``, the ``order`` columns and ``is_conversion``. Added columns:
 
     - ``seq_no``: position from 1 in the key's order;
     - ``journey_no``: conversions strictly before the touch, i.e. the number of
       the journey the touch belongs to when journeys end at conversions;
     - ``user_touches`` and ``user_conversions``: the key's totals;
     - ``is_last``: whether this is the key's last touch;
+    - ``time_block``: the touch's time block (0 unless its key is hot);
     - ``conv_before_start``: conversions with ``ts_ms < start_ms`` (only when
       ``start_ms`` is given; a column allows a per-row start).
 
+    Deduplication can ride on the same shuffle: with ``dedupe_by`` (a touch
+    id), ``touches`` may hold several deliveries of a touch, which share its
+    keys and ``ts_ms``; the first in ``order`` then ``prefer`` order is kept,
+    and rows whose boolean column ``keep`` is false are dropped after that.
+    Without ``dedupe_by`` the ``order`` columns must be unique per key.
+
+    ``stats`` optionally gives the rows (``keys`` and ``ts_ms``) to size keys
+    from: any superset of ``touches``, such as the stored rows, works, because
+    only upper bounds of per-key counts are needed.
+
     Tunables default to the session settings ``spark.touchcredit.hotRows``,
     ``spark.touchcredit.maxHotKeys`` and ``spark.touchcredit.blockRows``.
     """
@@ -72,16 +88,16 @@ def number_touches(
     hot_rows = hot_rows if hot_rows is not None else conf_int(spark, "hotRows", DEFAULT_HOT_ROWS)
     max_hot_keys = max_hot_keys if max_hot_keys is not None else conf_int(spark, "maxHotKeys", DEFAULT_MAX_HOT_KEYS)
     block_rows = block_rows if block_rows is not None else conf_int(spark, "blockRows", DEFAULT_BLOCK_ROWS)
-    keys = list(keys)
-    order = list(order)
+    keys, order, prefer = list(keys), list(order), list(prefer)
     order_key = F.struct(*[F.col(c) for c in order])
     conv = F.col("is_conversion").cast("long")
+    sized = touches if stats is None else stats
 
-    # 1. Hot keys: bounded by max_hot_keys through the data-derived threshold.
-    per_key = touches.groupBy(*keys).agg(
+    # 1. Hot keys: at most max_hot_keys of them, through the data-derived cutoff.
+    per_key = sized.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi")
     )
-    total = per_key.select(F.sum("_n")).scalar()
+    total = sized.select(F.count(F.lit(1))).scalar()
     cutoff = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
     blocks_wanted = F.ceil(F.col("_n") / F.lit(block_rows))
     hot = per_key.where(F.col("_n") > cutoff).select(
@@ -89,24 +105,34 @@ def number_touches(
         "_lo",
         F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / blocks_wanted)).cast("long").alias("_width"),
     )
-
-    # 2. Time blocks and their offsets.
     blocked = touches.join(F.broadcast(hot), keys, "left").withColumn(
         "_block",
         F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
             F.floor((F.col("ts_ms") - F.col("_lo")) / F.col("_width")).cast("long")
         ),
     ).drop("_lo", "_width")
-
+    if start_ms is not None:
+        blocked = blocked.withColumn("_start", start_ms if isinstance(start_ms, Column) else F.lit(start_ms))
+
+    # 2. Block totals from a narrow projection of the touches: a small
+    #    aggregate with one row per (key, block).
+    extra = ([keep] if keep else []) + (["_start"] if start_ms is not None else [])
+    narrow_cols = list(dict.fromkeys([*keys, "_block", "ts_ms", *order, *prefer, "is_conversion", *extra]))
+    narrow = blocked.select(*narrow_cols)
+    if dedupe_by is not None:
+        rest = [c for c in narrow_cols if c != dedupe_by]
+        first = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in [*order, *prefer] if c != dedupe_by]))
+        narrow = narrow.groupBy(dedupe_by).agg(first.alias("_d")).select(dedupe_by, "_d.*")
+    if keep is not None:
+        narrow = narrow.where(F.col(keep))
     block_aggs = [
         F.count(F.lit(1)).alias("_b_n"),
         F.sum(conv).alias("_b_conv"),
         F.max(order_key).alias("_b_last"),
     ]
     if start_ms is not None:
-        start = start_ms if isinstance(start_ms, Column) else F.lit(start_ms)
-        block_aggs.append(F.sum(F.when(F.col("ts_ms") < start, conv).otherwise(F.lit(0))).alias("_b_cs"))
-    blocks = blocked.groupBy(*keys, "_block").agg(*block_aggs)
+        block_aggs.append(F.sum(F.when(F.col("ts_ms") < F.col("_start"), conv).otherwise(F.lit(0))).alias("_b_cs"))
+    blocks = narrow.groupBy(*keys, "_block").agg(*block_aggs)
 
     per_user = Window.partitionBy(*keys)
     before = per_user.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,15 +147,27 @@ def number_touches(
         offsets.append(F.sum("_b_cs").over(per_user).alias("conv_before_start"))
     offsets_df = blocks.select(*keys, "_block", *offsets)
 
-    # 3. Running counts inside each block.
+    # 3. The one shuffle of whole touches, on (key, block): deliveries of a
+    #    touch meet in one partition, next to each other in order, so the
+    #    first is kept there; then running counts inside the block.
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    wide = blocked
+    if dedupe_by is not None:
+        by_preference = Window.partitionBy(*keys, "_block").orderBy(*order, *prefer)
+        previous = F.lag(dedupe_by).over(by_preference)
+        wide = wide.withColumn("_prev", previous).where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedupe_by)))
+        wide = wide.drop("_prev")
+    if keep is not None:
+        wide = wide.where(F.col(keep))
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (
-        blocked.join(offsets_df, [*keys, "_block"])
-        .withColumn("seq_no", F.col("_rows_before") + F.row_number().over(in_block))
-        .withColumn("journey_no", F.col("_conv_before") + F.sum(conv).over(running) - conv)
+    windowed = wide.select("*", F.row_number().over(in_block).alias("_rn"), F.sum(conv).over(running).alias("_run_conv"))
+
+    helper = ["_rn", "_run_conv", "_rows_before", "_conv_before", "_user_last", "_start"]
+    return (
+        windowed.join(offsets_df, [*keys, "_block"])
+        .withColumn("seq_no", F.col("_rows_before") + F.col("_rn"))
+        .withColumn("journey_no", F.col("_conv_before") + F.col("_run_conv") - conv)
         .withColumn("is_last", order_key == F.col("_user_last"))
-        .drop("_rows_before", "_conv_before", "_user_last")
         .withColumnRenamed("_block", "time_block")
+        .drop(*helper)
     )
-    return out

@@ -15,7 +15,7 @@ from touchcredit.functions.timefmt import MS_PER_DAY, format_all_buckets, local_
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
 from touchcredit.operators.sequence import number_touches
-from touchcredit.sources.tables import EVENT_ORDER, channel_touches, event_touches
+from touchcredit.sources.tables import EVENT_ORDER, channel_touch_rows, channel_touch_times, channel_touches, event_touches
 
 # The standard reporting window: lookback floor, period start, period end, as
 # local dates at +03:00.
@@ -28,8 +28,16 @@ REACH_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return number_touches(channel_touches(spark, tables_dir))
+def _numbered(spark: SparkSession, tables_dir: str, start_ms: int | None = None, window: tuple[int, int] | None = None) -> DataFrame:
+    """Channelled touches numbered per user; copies are dropped inside the
+    numbering's own shuffle."""
+    lo, hi = window if window else (None, None)
+    return number_touches(
+        channel_touch_rows(spark, tables_dir, lo, hi),
+        start_ms=start_ms,
+        stats=channel_touch_times(spark, tables_dir, lo, hi),
+        dedupe_by="event_id",
+    )
 
 
 def _marked(spark: SparkSession, tables_dir: str, keep_open_last: bool = False) -> DataFrame:
@@ -65,8 +73,7 @@ def trim_lookback(spark: SparkSession, tables_dir: str, start: str = STANDARD_WI
     """Touches of the period from ``start`` plus the non-converting run leading
     into it."""
     start_ms = local_date_ms(start, tz)
-    numbered = number_touches(channel_touches(spark, tables_dir), start_ms=start_ms)
-    return J.trim_lookback(numbered).select("user_id", "event_id", "ts_ms")
+    return J.trim_lookback(_numbered(spark, tables_dir, start_ms=start_ms)).select("user_id", "event_id", "ts_ms")
 
 
 def journey_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +176,7 @@ def windowed_credit_by_channel(
     is then cut at the period start, keeping the non-converting run before it.
     """
     hold, start, finish = window_bounds(*window, tz=tz)
-    numbered = number_touches(channel_touches(spark, tables_dir, hold, finish), start_ms=start)
+    numbered = _numbered(spark, tables_dir, start_ms=start, window=(hold, finish))
     marked = J.mark_paths(J.trim_lookback(numbered))
     return R.credit_by_channel(J.credit_rows(J.select_journeys(marked, True)))
 

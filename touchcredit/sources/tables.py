@@ -68,6 +68,26 @@ def channel_touches(spark: SparkSession, tables_dir: str, ts_from: int | None =
     ).dropDuplicates(["event_id"])
 
 
+def channel_touch_rows(spark: SparkSession, tables_dir: str, ts_from: int | None = None, ts_to: int | None = None) -> DataFrame:
+    """Stored channelled touch rows in the touch schema, copies included, for
+    operators that deduplicate on the event id within their own shuffle."""
+    df = _time_filter(read_table(spark, tables_dir, "channel_touches"), F.col("ts_ms"), ts_from, ts_to)
+    return df.select(
+        "user_id",
+        "event_id",
+        "ts_ms",
+        "channel",
+        F.coalesce(F.col("is_conversion"), F.lit(False)).alias("is_conversion"),
+    )
+
+
+def channel_touch_times(spark: SparkSession, tables_dir: str, ts_from: int | None = None, ts_to: int | None = None) -> DataFrame:
+    """Stored ``user_id, ts_ms`` of channelled touches, copies included: a
+    cheap superset of the touches for sizing users before deduplication."""
+    df = read_table(spark, tables_dir, "channel_touches")
+    return _time_filter(df, F.col("ts_ms"), ts_from, ts_to).select("user_id", "ts_ms")
+
+
 def _time_filter(df: DataFrame, ts: Column, ts_from: int | None, ts_to: int | None) -> DataFrame:
     if ts_from is not None:
         df = df.where(ts >= F.lit(ts_from))
