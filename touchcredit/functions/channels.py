@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.vocabulary import (
     AD_SOURCES,
-    DEPTHS,
     KEY_SEP,
     KNOWN_SOURCES,
     NULL_TEXT,
@@ -45,42 +44,40 @@ def is_known_source(src: Column) -> Column:
     return F.coalesce(src.isin(*KNOWN_SOURCES), F.lit(False))
 
 
-def _join(parts: list[str]) -> Column:
-    return F.array_join(F.array(*[F.col(p) for p in parts]), KEY_SEP, NULL_TEXT)
-
-
-def _ad_parts(depth: str) -> list[str]:
-    utm = list(UTM_COLUMNS)
-    if depth == "profile":
-        return ["interaction_type", *utm, "profile_id"]
-    if depth == "ad":
-        return ["interaction_type", *utm, "profile_id", "ad_id"]
-    if depth == "creative":
-        return ["interaction_type", *utm, "profile_id", "ad_id", "creative_id"]
-    return utm
-
-
-def _site_parts(depth: str) -> list[str]:
-    return [*UTM_COLUMNS, "ga_sessioncount"] if depth == "session" else list(UTM_COLUMNS)
+def _optional(cond: Column, name: str) -> Column:
+    """A one-part list when ``cond`` holds, else an empty list."""
+    return F.when(cond, F.array(F.col(name))).otherwise(F.array().cast("array<string>"))
+
+
+def _key(depth: Column, src: Column) -> Column:
+    """One expression for every source family and depth: the parts that apply
+    are concatenated and joined, so a per-row depth costs no more than a
+    fixed one, and a fixed depth constant-folds to its own part list."""
+    ad = src.isin(*AD_SOURCES)
+    site = src.isin(*SITE_SOURCES)
+    placement = ad & depth.isin("profile", "ad", "creative")
+    parts = F.concat(
+        _optional(placement, "interaction_type"),
+        F.array(*[F.col(c) for c in UTM_COLUMNS]),
+        _optional(placement, "profile_id"),
+        _optional(ad & depth.isin("ad", "creative"), "ad_id"),
+        _optional(ad & (depth == F.lit("creative")), "creative_id"),
+        _optional(site & (depth == F.lit("session")), "ga_sessioncount"),
+    )
+    return F.when(ad | site, F.array_join(parts, KEY_SEP, NULL_TEXT)).otherwise(
+        F.raise_error(F.concat(F.lit("Unknown data source: "), F.coalesce(src, F.lit(NULL_TEXT))))
+    )
 
 
 def channel_key(depth: str, src: Column | None = None) -> Column:
     """Channel key of a raw touch at a fixed depth; an unknown source raises."""
-    src = F.col("src") if src is None else src
-    return (
-        F.when(src.isin(*AD_SOURCES), _join(_ad_parts(depth)))
-        .when(src.isin(*SITE_SOURCES), _join(_site_parts(depth)))
-        .otherwise(F.raise_error(F.concat(F.lit("Unknown data source: "), F.coalesce(src, F.lit(NULL_TEXT)))))
-    )
+    return _key(F.lit(depth), F.col("src") if src is None else src)
 
 
 def channel_key_by(depth: Column, src: Column | None = None) -> Column:
-    """Channel key with the depth taken per row from a column of depth names."""
-    out = None
-    for d in DEPTHS:
-        k = channel_key(d, src)
-        out = F.when(depth == F.lit(d), k) if out is None else out.when(depth == F.lit(d), k)
-    return out.otherwise(channel_key("utm", src))
+    """Channel key with the depth taken per row from a column of depth names
+    (any name other than profile, ad, creative and session gives UTM)."""
+    return _key(depth, F.col("src") if src is None else src)
 
 
 def is_goal(goal: Column, targets: list[str] | tuple[str, ...]) -> Column:

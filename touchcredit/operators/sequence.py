@@ -122,7 +122,9 @@ def number_touches(
     if dedupe_by is not None:
         rest = [c for c in narrow_cols if c != dedupe_by]
         first = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in [*order, *prefer] if c != dedupe_by]))
-        narrow = narrow.groupBy(dedupe_by).agg(first.alias("_d")).select(dedupe_by, "_d.*")
+        rest = [c for c in rest if c not in keys]
+        first = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in [*order, *prefer] if c != dedupe_by]))
+        narrow = narrow.groupBy(*keys, dedupe_by).agg(first.alias("_d")).select(*keys, dedupe_by, "_d.*")
     if keep is not None:
         narrow = narrow.where(F.col(keep))
     block_aggs = [
