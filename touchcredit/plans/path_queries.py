@@ -114,8 +114,7 @@ def path_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(empty, F.lit(0)).otherwise(distinct_count(F.col("channels"))).alias("_k"),
     )
     per_length = lengths.groupBy("touches").agg(F.count(F.lit(1)).alias("paths"), F.avg("_k").cast("double").alias("distinct_avg"))
-    # One row per distinct length: a small table, so a global window is cheap.
-    total = F.sum("paths").over(Window.partitionBy())
+    total = valid.select(F.count(F.lit(1))).scalar()
     return per_length.select("touches", "paths", (F.col("paths") / total).alias("share"), "distinct_avg")
 
 

@@ -15,7 +15,14 @@ from touchcredit.functions.timefmt import MS_PER_DAY, format_all_buckets, local_
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
 from touchcredit.operators.sequence import number_touches
-from touchcredit.sources.tables import EVENT_ORDER, channel_touch_rows, channel_touch_times, channel_touches, event_touches
+from touchcredit.sources.tables import (
+    EVENT_ORDER,
+    channel_touch_rows,
+    channel_touch_times,
+    channel_touches,
+    event_touches,
+    read_table,
+)
 
 # The standard reporting window: lookback floor, period start, period end, as
 # local dates at +03:00.
@@ -126,7 +133,7 @@ def approx_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     One pass with no deduplication: HyperLogLog++ sketches merge map-side, so
     the shuffle carries one small sketch per channel and partition.
     """
-    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/channel_touches.parquet")
+    raw = read_table(spark, tables_dir, "channel_touches")
     return raw.groupBy("channel").agg(
         F.count(F.lit(1)).alias("touches"),
         F.approx_count_distinct("user_id", REACH_RSD).cast("long").alias("users_est"),

@@ -51,7 +51,15 @@ def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFram
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    """Replace the given buckets' partitions. Rebalancing on the bucket lets
+    adaptive execution write few files per bucket and split a heavy one."""
+    (
+        df.hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
 
 
 def journeys_of(touches: DataFrame) -> DataFrame:

@@ -114,6 +114,7 @@ def merge_deliveries(spark: SparkSession, store_dir: str, batch: DataFrame, buck
     for name, cond in (("clean", known), ("quarantine", ~known)):
         (
             merged.where(cond)
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
