@@ -29,8 +29,10 @@ from touchcredit.sources.tables import (
 STANDARD_WINDOW = ("2024-01-20", "2024-02-01", "2024-03-01")
 STANDARD_TZ = "+03:00"
 
-# Relative accuracy of the approximate distinct count (HyperLogLog++).
-REACH_RSD = 0.01
+# Size parameter of the HyperLogLog sketches of distinct users: 2^14 slots,
+# about 0.8% relative standard error; small sets are counted exactly while the
+# sketch still lists its entries.
+REACH_LG_K = 14
 # Accuracy parameter of the approximate percentiles: rank error <= 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -130,13 +132,15 @@ def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: exact stored rows and an approximate distinct-user count.
 
-    One pass with no deduplication: HyperLogLog++ sketches merge map-side, so
-    the shuffle carries one small sketch per channel and partition.
+    One pass with no deduplication: HyperLogLog sketches merge map-side, so
+    the shuffle carries one small sketch per channel and partition. The
+    sketches are mergeable, so per-day or per-partition sketches could be
+    stored and combined later without rescanning touches.
     """
     raw = read_table(spark, tables_dir, "channel_touches")
     return raw.groupBy("channel").agg(
         F.count(F.lit(1)).alias("touches"),
-        F.approx_count_distinct("user_id", REACH_RSD).cast("long").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REACH_LG_K)).cast("long").alias("users_est"),
     )
 
 
