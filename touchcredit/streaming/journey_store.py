@@ -42,10 +42,10 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A bucketed table of the store, or None before its first write."""
     try:
-        reader = spark.read.option("basePath", path)
-        return reader.parquet(path)
+        return spark.read.option("basePath", path).parquet(path)
     except AnalysisException:
         return None
 
