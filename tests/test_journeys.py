@@ -107,3 +107,19 @@ def test_separator_in_channel_is_an_error(spark):
     df = spark.createDataFrame([(1, 1, 1, "a=>b", False), (1, 2, 2, "c", True)], SCHEMA)
     with pytest.raises(Exception, match="separator"):
         J.path_strings(J.select_journeys(J.mark_paths(number_touches(df)), True)).collect()
+
+
+def test_windowed_credit_totals_conversions_in_period(spark, data_root):
+    from touchcredit.plans.touch_queries import windowed_credit_by_channel
+
+    for name in ("sf0.001", "odd"):
+        folder = f"{data_root.rstrip('/')}/{name}"
+        total = windowed_credit_by_channel(spark, folder).agg(F.sum("shapley_value")).first()[0]
+        conversions = (
+            spark.read.parquet(f"{folder}/channel_touches.parquet")
+            .where("is_conversion AND ts_ms >= 1706734800000 AND ts_ms < 1709240400000")
+            .select("event_id")
+            .distinct()
+            .count()
+        )
+        assert total == pytest.approx(conversions)
