@@ -55,3 +55,13 @@ def test_window_bounds():
     for text in ("2024-02-30", "24.01.2024", " 2024-01-01", "2024-01-01x"):
         with pytest.raises(ValueError):
             local_date_ms(text)
+
+
+def test_out_of_calendar_time_gives_null(spark):
+    row = spark.range(1).select(format_bucket(F.lit(9_000_000_000_000_000_000), "day").alias("d")).first()
+    assert row.d is None
+
+
+def test_largest_time_with_offset_gives_null(spark):
+    row = spark.range(1).select(format_bucket(F.lit(9_223_372_036_854_775_807), "day", "+03:00").alias("d")).first()
+    assert row.d is None

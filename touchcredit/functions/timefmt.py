@@ -59,7 +59,7 @@ def local_wall_ms(ms: Column, tz: str = "UTC") -> Column:
     _check_zone(tz)
     off = fixed_offset_ms(tz)
     if off is not None:
-        return ms + F.lit(off) if off else ms
+        return F.try_add(ms, F.lit(off)) if off else ms
     utc_wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
     return F.timestamp_diff("MILLISECOND", _epoch_ntz(), local)
@@ -77,8 +77,10 @@ def normalize_grain(grain: str) -> str:
 
 
 def _parts(wall: Column) -> dict[str, Column]:
-    """Zero-padded calendar and clock fields of a wall-clock ms value."""
-    day_no = F.floor(wall / F.lit(MS_PER_DAY)).cast("int")
+    """Zero-padded calendar and clock fields of a wall-clock ms value. A time
+    too far from 1970 for a calendar date (beyond about +-5.8 million years)
+    gives null fields instead of failing the job."""
+    day_no = F.floor(wall / F.lit(MS_PER_DAY)).try_cast("int")
     date = F.date_from_unix_date(day_no)
     r = F.pmod(wall, F.lit(MS_PER_DAY))
 
@@ -136,7 +138,7 @@ def bucket_key(ms: Column, grain: str, tz: str = "UTC") -> Column:
     unit = {"day": MS_PER_DAY, "hour": MS_PER_HOUR, "minute": MS_PER_MINUTE, "second": 1000, "millisecond": 1}
     if g in unit:
         return wall if unit[g] == 1 else F.floor(wall / F.lit(unit[g])) * F.lit(unit[g])
-    day = F.date_from_unix_date(F.floor(wall / F.lit(MS_PER_DAY)).cast("int"))
+    day = F.date_from_unix_date(F.floor(wall / F.lit(MS_PER_DAY)).try_cast("int"))
     first = F.trunc(day, "year" if g == "year" else "month")
     return F.unix_date(first).cast("long") * F.lit(MS_PER_DAY)
 
