@@ -98,12 +98,20 @@ def credit_rows(
         *[F.when(in_path, F.col(c)).alias(c) for c in extra],
     ).agg(F.count(F.lit(1)).alias("_c"), F.max(F.when(in_path, F.col("ts_ms"))).alias("_last_ts"))
 
+    # k (distinct channels) and f (a channel's touches) as plain counts: the
+    # first row of each channel in its journey is flagged and the flags are
+    # summed, so no window row carries a collection.
     per_journey = Window.partitionBy(*keys, "journey_no")
-    per_channel = Window.partitionBy(*keys, "journey_no", "channels")
-    with_k = grouped.withColumn("_k", F.size(F.collect_set("channels").over(per_journey))).withColumn(
+    channel_order = Window.partitionBy(*keys, "journey_no", "channels").orderBy("touch_key", *extra)
+    per_channel = channel_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both windows run on one partitioning by journey.
+    by_journey = grouped.repartition(*keys, "journey_no")
+    with_f = by_journey.withColumn("_f", F.sum("_c").over(per_channel)).withColumn(
+        "_first", ((F.row_number().over(channel_order) == 1) & F.col("channels").isNotNull()).cast("long")
+    )
+    with_f = with_f.withColumn("_k", F.sum("_first").over(per_journey)).withColumn(
         "_last", F.max("_last_ts").over(per_journey)
     )
-    with_f = with_k.withColumn("_f", F.sum("_c").over(per_channel))
 
     single = F.col("_k") == F.lit(0)
     zero_key = bucket(F.lit(SINGLE_GOAL_TIME).cast("long"))
