@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.timefmt import bucket_key, bucket_key_by
@@ -80,51 +80,55 @@ def credit_rows(
     A channel occurring ``f`` times among the ``k`` distinct channels of a path
     earns ``c / (k * f)`` for ``c`` of its touches in one bucket. Touches are
     first aggregated per (journey, channel, bucket) with map-side combining;
-    the per-journey windows then see at most one row per channel and bucket,
-    never one row per touch.
+    ``f`` and ``k`` come from further aggregates and are joined back on
+    (journey, channel), so no step gathers a whole journey in one task.
     """
     keys = list(keys)
     extra = list(extra_group)
+    journey = [*keys, "journey_no"]
     in_path = F.col("in_path")
 
     def bucket(ms: Column) -> Column:
         return bucket_key_by(ms, grain, tz) if isinstance(grain, Column) else bucket_key(ms, grain, tz)
 
-    grouped = marked.groupBy(
-        *keys,
-        "journey_no",
+    # Cells: path touches per journey, channel and bucket (non-path touches
+    # fall into one null cell per journey, which keeps empty paths visible).
+    cells = marked.groupBy(
+        *journey,
         F.when(in_path, F.col("channel")).alias("channels"),
         F.when(in_path, bucket(F.col("ts_ms"))).alias("touch_key"),
         *[F.when(in_path, F.col(c)).alias(c) for c in extra],
     ).agg(F.count(F.lit(1)).alias("_c"), F.max(F.when(in_path, F.col("ts_ms"))).alias("_last_ts"))
 
-    # k (distinct channels) and f (a channel's touches) as plain counts: the
-    # first row of each channel in its journey is flagged and the flags are
-    # summed, so no window row carries a collection.
-    per_journey = Window.partitionBy(*keys, "journey_no")
-    channel_order = Window.partitionBy(*keys, "journey_no", "channels").orderBy("touch_key", *extra)
-    per_channel = channel_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Both windows run on one partitioning by journey.
-    by_journey = grouped.repartition(*keys, "journey_no")
-    with_f = by_journey.withColumn("_f", F.sum("_c").over(per_channel)).withColumn(
-        "_first", ((F.row_number().over(channel_order) == 1) & F.col("channels").isNotNull()).cast("long")
+    # f per journey and channel, k and the last path time per journey: both
+    # from aggregates, so a journey with many cells never meets in one task.
+    per_channel = cells.groupBy(*journey, "channels").agg(F.sum("_c").alias("_f"), F.max("_last_ts").alias("_ch_last"))
+    per_journey = per_channel.groupBy(*journey).agg(
+        F.count("channels").alias("_k"), F.max("_ch_last").alias("_last")
     )
-    with_f = with_f.withColumn("_k", F.sum("_first").over(per_journey)).withColumn(
-        "_last", F.max("_last_ts").over(per_journey)
+    stats = per_channel.where(F.col("channels").isNotNull()).join(per_journey, journey).select(
+        *journey, "channels", "_f", "_k", "_last"
     )
-
-    single = F.col("_k") == F.lit(0)
-    zero_key = bucket(F.lit(SINGLE_GOAL_TIME).cast("long"))
-    return with_f.where(single | F.col("channels").isNotNull()).select(
-        *keys,
-        "journey_no",
-        F.when(single, F.lit(SINGLE_GOAL)).otherwise(F.col("channels")).alias("channels"),
-        F.when(single, zero_key).otherwise(F.col("touch_key")).alias("touch_key"),
-        F.when(single, zero_key).otherwise(bucket(F.col("_last"))).alias("conv_key"),
+    credited = cells.where(F.col("channels").isNotNull()).join(stats, [*journey, "channels"]).select(
+        *journey,
+        "channels",
+        "touch_key",
+        bucket(F.col("_last")).alias("conv_key"),
         *extra,
-        F.when(single, F.lit(1.0)).otherwise(F.col("_c") / (F.col("_k") * F.col("_f"))).alias("shapley_value"),
-        F.when(single, F.lit(0)).otherwise(F.col("_c")).cast("long").alias("touches"),
+        (F.col("_c") / (F.col("_k") * F.col("_f"))).alias("shapley_value"),
+        F.col("_c").cast("long").alias("touches"),
+    )
+    zero_key = bucket(F.lit(SINGLE_GOAL_TIME).cast("long"))
+    single = per_journey.where(F.col("_k") == F.lit(0)).select(
+        *journey,
+        F.lit(SINGLE_GOAL).alias("channels"),
+        zero_key.alias("touch_key"),
+        zero_key.alias("conv_key"),
+        *[F.lit(None).cast(marked.schema[c].dataType).alias(c) for c in extra],
+        F.lit(1.0).alias("shapley_value"),
+        F.lit(0).cast("long").alias("touches"),
     )
+    return credited.unionByName(single)
 
 
 def _checked_channel() -> F.Column:
