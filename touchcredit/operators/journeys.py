@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.timefmt import bucket_key, bucket_key_by
@@ -64,7 +64,7 @@ def select_journeys(marked: DataFrame, converted: bool) -> DataFrame:
 def credit_rows(
     marked: DataFrame,
     keys: Sequence[str] = ("user_id",),
-    grain: str | Column = "day",
+    grain: str | Column | None = "day",
     tz: str = "UTC",
     extra_group: Sequence[str] = (),
 ) -> DataFrame:
@@ -82,6 +82,11 @@ def credit_rows(
     first aggregated per (journey, channel, bucket) with map-side combining;
     ``f`` and ``k`` come from further aggregates and are joined back on
     (journey, channel), so no step gathers a whole journey in one task.
+
+    With ``grain=None`` touch dates are left out (``touch_key`` and
+    ``conv_key`` are null): the cells are then one row per journey and
+    channel, bounded by the channel vocabulary, and a window per journey
+    gives ``k`` directly. Use it for undated totals.
     """
     keys = list(keys)
     extra = list(extra_group)
@@ -89,6 +94,8 @@ def credit_rows(
     in_path = F.col("in_path")
 
     def bucket(ms: Column) -> Column:
+        if grain is None:
+            return F.lit(None).cast("long")
         return bucket_key_by(ms, grain, tz) if isinstance(grain, Column) else bucket_key(ms, grain, tz)
 
     # Cells: path touches per journey, channel and bucket (non-path touches
@@ -100,6 +107,10 @@ def credit_rows(
         *[F.when(in_path, F.col(c)).alias(c) for c in extra],
     ).agg(F.count(F.lit(1)).alias("_c"), F.max(F.when(in_path, F.col("ts_ms"))).alias("_last_ts"))
 
+    zero_key = bucket(F.lit(SINGLE_GOAL_TIME).cast("long"))
+    if grain is None and not extra:
+        return _undated_credit(cells, journey, zero_key)
+
     # f per journey and channel, k and the last path time per journey: both
     # from aggregates, so a journey with many cells never meets in one task.
     per_channel = cells.groupBy(*journey, "channels").agg(F.sum("_c").alias("_f"), F.max("_last_ts").alias("_ch_last"))
@@ -118,7 +129,6 @@ def credit_rows(
         (F.col("_c") / (F.col("_k") * F.col("_f"))).alias("shapley_value"),
         F.col("_c").cast("long").alias("touches"),
     )
-    zero_key = bucket(F.lit(SINGLE_GOAL_TIME).cast("long"))
     single = per_journey.where(F.col("_k") == F.lit(0)).select(
         *journey,
         F.lit(SINGLE_GOAL).alias("channels"),
@@ -131,6 +141,21 @@ def credit_rows(
     return credited.unionByName(single)
 
 
+def _undated_credit(cells: DataFrame, journey: list[str], zero_key: Column) -> DataFrame:
+    """Credit rows from (journey, channel) cells: ``k`` is a count over the
+    journey's cells, one per channel plus one for its non-path touches."""
+    per_journey = Window.partitionBy(*journey)
+    single = F.col("_k") == F.lit(0)
+    return cells.withColumn("_k", F.count("channels").over(per_journey)).where(single | F.col("channels").isNotNull()).select(
+        *journey,
+        F.when(single, F.lit(SINGLE_GOAL)).otherwise(F.col("channels")).alias("channels"),
+        zero_key.alias("touch_key"),
+        zero_key.alias("conv_key"),
+        F.when(single, F.lit(1.0)).otherwise(F.lit(1.0) / F.col("_k")).alias("shapley_value"),
+        F.when(single, F.lit(0)).otherwise(F.col("_c")).cast("long").alias("touches"),
+    )
+
+
 def _checked_channel() -> F.Column:
     ch = F.col("channel")
     return F.when(

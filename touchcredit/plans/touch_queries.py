@@ -158,18 +158,19 @@ def approx_path_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def open_journey_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit per channel over open journeys, each without its last touch."""
-    rows = J.credit_rows(J.select_journeys(_marked(spark, tables_dir), False))
+    rows = J.credit_rows(J.select_journeys(_marked(spark, tables_dir), False), grain=None)
     return R.credit_by_channel(rows)
 
 
-def converted_credit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.credit_rows(J.select_journeys(_marked(spark, tables_dir), True))
+def converted_credit_rows(spark: SparkSession, tables_dir: str, grain: str | None = "day") -> DataFrame:
+    """Credit rows of converted journeys (see :func:`journeys.credit_rows`)."""
+    return J.credit_rows(J.select_journeys(_marked(spark, tables_dir), True), grain=grain)
 
 
 def user_channel_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and channel: credit over the user's converted journeys and the
     number of those journeys the channel appears in."""
-    rows = converted_credit_rows(spark, tables_dir)
+    rows = converted_credit_rows(spark, tables_dir, grain=None)
     return rows.groupBy("user_id", "channels").agg(
         F.sum("shapley_value").alias("shapley_value"), F.count_distinct("journey_no").alias("journeys")
     )
@@ -189,7 +190,7 @@ def windowed_credit_by_channel(
     hold, start, finish = window_bounds(*window, tz=tz)
     numbered = _numbered(spark, tables_dir, start_ms=start, window=(hold, finish))
     marked = J.mark_paths(J.trim_lookback(numbered))
-    return R.credit_by_channel(J.credit_rows(J.select_journeys(marked, True)))
+    return R.credit_by_channel(J.credit_rows(J.select_journeys(marked, True), grain=None))
 
 
 def bucket_touch_times(spark: SparkSession, tables_dir: str, tz: str = STANDARD_TZ) -> DataFrame:
@@ -203,5 +204,5 @@ def events_purchase_credit(spark: SparkSession, tables_dir: str, conversion_type
     """Credit per event type, treating the event log as touches and one event
     type as the conversion."""
     numbered = number_touches(event_touches(spark, tables_dir, conversion_type), order=EVENT_ORDER)
-    rows = J.credit_rows(J.select_journeys(J.mark_paths(numbered), True))
+    rows = J.credit_rows(J.select_journeys(J.mark_paths(numbered), True), grain=None)
     return R.credit_by_channel(rows)

@@ -49,7 +49,7 @@ def channel_credit_of(touches: DataFrame) -> DataFrame:
     """Converted-journey credit per bucket and channel of whole users' touches."""
     marked = J.select_journeys(J.mark_paths(number_touches(touches.drop("bucket"))), True)
     users = touches.select("user_id", "bucket").dropDuplicates(["user_id"])
-    rows = J.credit_rows(marked).join(users, "user_id")
+    rows = J.credit_rows(marked, grain=None).join(users, "user_id")
     return rows.groupBy("bucket", "channels").agg(F.sum("shapley_value").alias("shapley_value"))
 
 

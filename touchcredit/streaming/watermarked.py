@@ -47,7 +47,7 @@ def conversion_day_credit_of(touches: DataFrame) -> DataFrame:
     whole users' touches."""
     numbered = number_touches(touches.drop("bucket"))
     marked = J.select_journeys(J.mark_paths(numbered), True)
-    rows = J.credit_rows(marked)
+    rows = J.credit_rows(marked, grain=None)
     conv_day = (
         J.journey_stats(numbered)
         .where("converted")
