@@ -14,11 +14,11 @@ from touchcredit.operators import paths as P
 from touchcredit.operators import reports as R
 
 # Made-up path rows: times are 10:00 UTC on 1, 2 and 3 January 2024.
-D1, D2, D3 = 1704103200000, 1704189600000, 1704276000000
+DAY1, DAY2, DAY3 = 1704103200000, 1704189600000, 1704276000000
 ROWS = [
-    ("A=>B=>A", f"{D1}=>{D1}=>{D2}"),
-    ("B", f"{D2}"),
-    ("A=>B=>C=>B", f"{D1}=>{D2}=>{D3}=>{D3}"),
+    ("A=>B=>A", f"{DAY1}=>{DAY1}=>{DAY2}"),
+    ("B", f"{DAY2}"),
+    ("A=>B=>C=>B", f"{DAY1}=>{DAY2}=>{DAY3}=>{DAY3}"),
     ("singleGoal", "0"),
 ]
 
