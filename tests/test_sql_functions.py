@@ -8,6 +8,7 @@ from touchcredit.functions.sql import register_sql_functions
 
 
 def test_sql_functions(spark):
+    # Made-up path and timeline strings.
     names = register_sql_functions(spark)
     row = spark.sql(
         f"SELECT {names['credit']}('A=>B=>A=>', '=>') AS w, "

@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
+from touchcredit.session import checkpoint_root
 
 # Number of user buckets: the unit of rewrite for a merge.
 DEFAULT_BUCKETS = 64
@@ -83,6 +84,7 @@ def merge_touches(
     """Merge a batch of touches (the touch schema, ``is_conversion`` may be
     null) into the store; returns the buckets that were rewritten."""
     store = store_dir.rstrip("/")
+    checkpoint_root(spark)
     new = batch.select(
         "user_id",
         "event_id",

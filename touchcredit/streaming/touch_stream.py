@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from touchcredit.functions.channels import is_known_source
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
+from touchcredit.session import checkpoint_root
 from touchcredit.sources.tables import first_deliveries
 from touchcredit.streaming.journey_store import Derivation, merge_touches, read_table
 
@@ -98,6 +99,7 @@ def merge_deliveries(spark: SparkSession, store_dir: str, batch: DataFrame, buck
     known-source touch, earliest-loaded delivery) and ``<store>/quarantine``
     (touches from unknown or null sources), both bucketed by event id."""
     store = store_dir.rstrip("/")
+    checkpoint_root(spark)
     new = batch.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
     affected = sorted(r[0] for r in new.select("bucket").distinct().collect())
     if not affected:
