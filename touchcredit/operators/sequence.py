@@ -11,7 +11,8 @@ This operator computes the same running counts as a two-level prefix scan:
    threshold are *hot*. The threshold is at least ``total rows / max_hot_keys``,
    so there are never more than ``max_hot_keys`` hot users and the hot list is
    safe to broadcast whatever the data volume.
-2. A hot user's touches are cut into time blocks of about ``block_rows`` rows;
+2. A hot user's touches are cut into time blocks of about ``block_rows`` rows
+   (a millisecond holding more than that is cut further by event-id range);
    every other user is one block. Per-block totals, computed from a narrow
    projection of the touches (a partial aggregate), are prefix-summed per user;
    that table has one row per block, so even a hot user contributes only
@@ -40,6 +41,8 @@ DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 # Target rows per time block of a hot user.
 DEFAULT_BLOCK_ROWS = 250_000
+# Most event-id ranges one millisecond of a hot user is cut into.
+MAX_SUB_BLOCKS = 100_000
 
 TOUCH_ORDER = ("ts_ms", "event_id")
 
@@ -77,9 +80,10 @@ def number_touches(
     and rows whose boolean column ``keep`` is false are dropped after that.
     Without ``dedupe_by`` the ``order`` columns must be unique per key.
 
-    ``stats`` optionally gives the rows (``keys`` and ``ts_ms``) to size keys
-    from: any superset of ``touches``, such as the stored rows, works, because
-    only upper bounds of per-key counts are needed.
+    ``stats`` optionally gives the rows (``keys``, ``ts_ms`` and, to split a
+    hot key's busiest milliseconds, the touch id) to size keys from: any
+    superset of ``touches``, such as the stored rows, works, because only upper
+    bounds of counts and bounds of times and ids are needed.
 
     Tunables default to the session settings ``spark.touchcredit.hotRows``,
     ``spark.touchcredit.maxHotKeys`` and ``spark.touchcredit.blockRows``.
@@ -94,23 +98,51 @@ def number_touches(
     sized = touches if stats is None else stats
 
     # 1. Hot keys: at most max_hot_keys of them, through the data-derived cutoff.
+    id_col = dedupe_by or "event_id"
+    has_ids = id_col in sized.columns
     per_key = sized.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi")
+        F.count(F.lit(1)).alias("_n"),
+        F.min("ts_ms").alias("_lo"),
+        F.max("ts_ms").alias("_hi"),
+        *([F.min(id_col).alias("_elo"), F.max(id_col).alias("_ehi")] if has_ids else []),
     )
     total = sized.select(F.count(F.lit(1))).scalar()
     cutoff = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
+    hot = per_key.where(F.col("_n") > cutoff)
     blocks_wanted = F.ceil(F.col("_n") / F.lit(block_rows))
-    hot = per_key.where(F.col("_n") > cutoff).select(
-        *keys,
-        "_lo",
-        F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / blocks_wanted)).cast("long").alias("_width"),
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / blocks_wanted)).cast("long")
+    if has_ids:
+        # A hot key whose busiest millisecond alone exceeds a block is cut
+        # into one block per millisecond and event-id range, which keeps
+        # blocks contiguous in (time, id) order.
+        busiest = (
+            sized.join(F.broadcast(hot.select(*keys)), keys)
+            .groupBy(*keys, "ts_ms")
+            .agg(F.count(F.lit(1)).alias("_m"))
+            .groupBy(*keys)
+            .agg(F.max("_m").alias("_ms_max"))
+        )
+        sub = F.least(F.lit(MAX_SUB_BLOCKS), F.ceil(F.col("_ms_max") / F.lit(block_rows))).cast("long")
+        hot = hot.join(busiest, keys).select(
+            *keys,
+            "_lo",
+            F.when(sub > 1, F.lit(1).cast("long")).otherwise(width).alias("_width"),
+            sub.alias("_sub"),
+            "_elo",
+            F.greatest(F.lit(1), F.ceil((F.col("_ehi") - F.col("_elo") + F.lit(1)) / sub)).cast("long").alias("_ew"),
+        )
+    else:
+        hot = hot.select(*keys, "_lo", width.alias("_width"), F.lit(1).cast("long").alias("_sub"))
+    time_block = F.floor((F.col("ts_ms") - F.col("_lo")) / F.col("_width")).cast("long")
+    block = F.when(F.col("_width").isNull(), F.lit(0).cast("long"))
+    if has_ids:
+        id_block = F.floor((F.col(id_col) - F.col("_elo")) / F.col("_ew")).cast("long")
+        block = block.when(F.col("_sub") > 1, (F.col("ts_ms") - F.col("_lo")) * F.col("_sub") + id_block)
+    blocked = (
+        touches.join(F.broadcast(hot), keys, "left")
+        .withColumn("_block", block.otherwise(time_block))
+        .drop("_lo", "_width", "_sub", "_elo", "_ew")
     )
-    blocked = touches.join(F.broadcast(hot), keys, "left").withColumn(
-        "_block",
-        F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-            F.floor((F.col("ts_ms") - F.col("_lo")) / F.col("_width")).cast("long")
-        ),
-    ).drop("_lo", "_width")
     if start_ms is not None:
         blocked = blocked.withColumn("_start", start_ms if isinstance(start_ms, Column) else F.lit(start_ms))
 

@@ -82,10 +82,11 @@ def channel_touch_rows(spark: SparkSession, tables_dir: str, ts_from: int | None
 
 
 def channel_touch_times(spark: SparkSession, tables_dir: str, ts_from: int | None = None, ts_to: int | None = None) -> DataFrame:
-    """Stored ``user_id, ts_ms`` of channelled touches, copies included: a
-    cheap superset of the touches for sizing users before deduplication."""
+    """Stored ``user_id, ts_ms, event_id`` of channelled touches, copies
+    included: a cheap superset of the touches for sizing users before
+    deduplication."""
     df = read_table(spark, tables_dir, "channel_touches")
-    return _time_filter(df, F.col("ts_ms"), ts_from, ts_to).select("user_id", "ts_ms")
+    return _time_filter(df, F.col("ts_ms"), ts_from, ts_to).select("user_id", "ts_ms", "event_id")
 
 
 def _time_filter(df: DataFrame, ts: Column, ts_from: int | None, ts_to: int | None) -> DataFrame:
