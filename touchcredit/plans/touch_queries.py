@@ -1,9 +1,9 @@
 """Queries over channelled touches (``channel_touches``) and the shared event log.
 
-Journey queries share one plan shape: deduplicate touches (one shuffle on the
-event id), number them per user with the skew-safe ordered scan (one shuffle of
-touches on user and time block), then aggregate per journey. See
-:mod:`touchcredit.operators.sequence`.
+Journey queries share one plan shape: stored touch rows are numbered per user
+by the skew-safe ordered scan, which drops copies inside its one shuffle of
+touch rows (on user and time block), and credit and journey facts are then
+aggregates per journey. See :mod:`touchcredit.operators.sequence`.
 """
 
 from __future__ import annotations
