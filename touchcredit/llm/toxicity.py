@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +126,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(scored, "doc_id long, score double")
 
 
+def accepted(docs: DataFrame, model: Model) -> DataFrame:
+    """The documents that score below ``REJECT_AT``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            scores = [shared.value.score(texts[part]) for part in slices(texts)]
+            yield batch.filter(pa.array(np.concatenate([np.empty(0), *scores]) < REJECT_AT))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id", parts: int = 3) -> F.Column:
     """Whether a document is kept from learning: one part of ``parts`` by its id's CRC-32."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 1
