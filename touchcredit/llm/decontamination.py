@@ -122,7 +122,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
                 hit = bits.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & np.uint32(1) == 1
                 found, rows = found[hit].view(np.int64), rows[hit]
                 own = np.unique(rows)
-                lists = np.split(found, np.searchsorted(rows, own[1:])) if len(own) else []
+                if not len(own):
+                    continue
+                lists = np.split(found, np.searchsorted(rows, own[1:]))
                 yield batch.iloc[part].iloc[own].assign(seeds=[np.unique(x) for x in lists])
 
     whole = docs.select("doc_id", "text").where("text is not null")

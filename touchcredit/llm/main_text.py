@@ -151,8 +151,9 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if any(run.marked for run in runs):
                 for run, feature in zip(runs, _features(runs), strict=True):
                     (inside if run.marked and not run.around else outside)[feature] += len(run.text.split())
-        features = sorted(inside | outside)
-        yield pd.DataFrame({"feature": features, "inside": [inside[f] for f in features], "outside": [outside[f] for f in features]})
+        features = sorted(set(inside) | set(outside))
+        if features:
+            yield pd.DataFrame({"feature": features, "inside": [inside[f] for f in features], "outside": [outside[f] for f in features]})
 
 
 def fit(pages: DataFrame, max_pages: int = MAX_PAGES) -> dict[str, float]:

@@ -9,8 +9,9 @@ path, minimum over paths) is the encoding.
 
 In a model trained by merging pairs, scores alone rank merges, not whole paths. Such
 a model gets one more machine: two pieces may follow each other only if merging
-their joined characters leaves them apart. That admits exactly the path which the
-merges give, so ids equal those of the reference library.
+their joined characters leaves them apart. That admits one path alone, the one which
+the merges give, so the search at each place ends with the first piece that may stand
+there. Such models have whole numbers for scores.
 
 No piece holds a blank after another character, so a text is cut before each word
 and the paths of short words are remembered.
@@ -32,7 +33,9 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "\u2581"
 _WORD = re.compile(" *[^ ]+| +")
-_REMEMBERED = 300_000
+# Weight of a character that no piece covers.
+_BYTES = 1e6
+_REMEMBERED = 1_000_000
 
 
 class Transducer:
@@ -45,6 +48,7 @@ class Transducer:
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         self.pieces = {model.id_to_piece(i).replace(BLANK, " "): i for i in range(size) if i not in special}
         self.weights = {p: -model.get_score(i) for p, i in self.pieces.items()}
+        self.merged = all(float(w).is_integer() for w in self.weights.values())
         self.longest = max(map(len, self.pieces))
         self.written = [b""] * size
         for piece, i in self.pieces.items():
@@ -56,35 +60,37 @@ class Transducer:
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both never joins any across their border."""
-        parts, border = [*left, *right], len(left)
-        while True:
-            joined = [(self.weights.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
-            weight, i = min(joined, default=(np.inf, 0))
-            if weight == np.inf:
-                return True
-            if sum(map(len, parts[: i + 1])) == border:
+        parts, border, weigh = [*left, *right], len(left), self.weights.get
+        joined = [weigh(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while (least := min(joined)) < np.inf:
+            at = joined.index(least)
+            if at == border - 1:
                 return False
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            border -= at < border
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            for i in range(max(0, at - 1), min(at + 1, len(joined))):
+                joined[i] = weigh(parts[i] + parts[i + 1], np.inf)
+        return True
 
     def _path(self, word: str) -> bytes:
         """Ids on the shortest path through a word's lattice, as 32-bit integers."""
-        ends: list[dict[str, tuple[float, int, str]]] = [{"": (0.0, 0, "")}] + [{} for _ in word]
-        for start, before in enumerate(ends[:-1]):
-            for last, (cost, _, _) in before.items():
-                for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                    piece = word[start:end]
-                    weight = self.weights.get(piece)
-                    if weight is None:
-                        if end > start + 1 or piece in self.pieces:
-                            continue
-                        weight = 0.0
-                    if (piece not in ends[end] or cost + weight < ends[end][piece][0]) and (not last or self.apart(last, piece)):
-                        ends[end][piece] = (cost + weight, start, last)
+        ends: list[tuple[float, int, str]] = [(0.0, 0, "")]
+        for end in range(1, len(word) + 1):
+            best = (np.inf, end - 1, word[end - 1])
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                weight = self.weights.get(piece, _BYTES if start == end - 1 else np.inf)
+                cost, _, last = ends[start]
+                if cost + weight < best[0] and not (self.merged and start and not self.apart(last, piece)):
+                    best = (cost + weight, start, piece)
+                    if self.merged:
+                        break
+            ends.append(best)
         at, ids = len(word), []
-        piece = min(ends[at], key=lambda p: ends[at][p][0])
         while at:
+            _, at, piece = ends[at]
             ids.append([self.pieces[piece]] if piece in self.pieces else [self.bytes[b] for b in piece.encode()])
-            _, at, piece = ends[at][piece]
         return array("i", [i for part in reversed(ids) for i in part]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:

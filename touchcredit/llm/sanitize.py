@@ -140,7 +140,6 @@ def disclosures(docs: DataFrame) -> DataFrame:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind in brackets; other columns stay."""
-    spans = disclosures(docs).where("size(spans) > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
 
     def apart(kept: Column, span: Column) -> Column:
@@ -148,14 +147,17 @@ def sanitised(docs: DataFrame) -> DataFrame:
         return F.when(F.coalesce(last, F.lit(0)) <= span["start"], F.concat(kept, F.array(span))).otherwise(kept)
 
     def piece(span: Column, i: Column) -> Column:
-        after = F.coalesce(F.get("_spans", i - 1)["end"], F.lit(0))
+        after = F.coalesce(F.get("spans", i - 1)["end"], F.lit(0))
         name = F.get(F.array(*map(F.lit, KINDS)), span["rank"])
         return F.concat(F.substr("text", after + 1, span["start"] - after), F.lit("["), name, F.lit("]"))
 
-    rest = F.substr("text", F.get("_spans", F.size("_spans") - 1)["end"] + 1)
-    text = F.when(F.col("_of").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("_spans", piece), ""), rest))
-    joined = docs.join(spans.withColumn("_spans", F.aggregate("_spans", none, apart)), F.col("doc_id") == F.col("_of"), "left")
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    found = disclosures(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
+    spans = found.select("doc_id", F.aggregate("spans", none, apart).alias("spans"))
+    rest = F.substr("text", F.get("spans", F.size("spans") - 1)["end"] + 1)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", piece), ""), rest))
+    # The other columns travel in one struct, so their names can't clash with these.
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"))
+    return whole.join(spans, "doc_id", "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def disclosure_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

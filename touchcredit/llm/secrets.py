@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from touchcredit.llm.sanitize import located
 from touchcredit.session import checkpoint_root
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 MAX_FINDINGS = 20_000
 DICTIONARY_WORDS = 200
 CONTEXT = 40
