@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
 from touchcredit.streaming import journey_store
+from touchcredit.streaming.touch_stream import CHANNEL_TOUCH_SCHEMA
+from touchcredit.streaming.watermarked import start_watermarked_credit
 
 from tests.test_journeys import SCHEMA, TOUCHES
 
@@ -24,3 +28,29 @@ def test_merges_in_any_split_and_repeats(spark, scratch):
     for batch in (late, early, late):
         journey_store.merge_touches(spark, store, spark.createDataFrame(batch, SCHEMA), buckets=3)
     assert _rows(journey_store.read_journeys(spark, store)) == want
+
+
+def test_a_merge_that_stops_between_writes_loses_nothing(spark, scratch):
+    store = os.path.join(scratch, "store")
+    first, second = TOUCHES[:8], TOUCHES[8:]
+    journey_store.merge_touches(spark, store, spark.createDataFrame(first, SCHEMA), buckets=3)
+
+    def stop(_touches):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        journey_store.merge_touches(spark, store, spark.createDataFrame(second, SCHEMA), {"journeys": stop}, buckets=3)
+    journey_store.merge_touches(spark, store, spark.createDataFrame(second, SCHEMA), buckets=3)
+    want = _rows(J.journey_table(number_touches(spark.createDataFrame(TOUCHES, SCHEMA))))
+    assert _rows(journey_store.read_journeys(spark, store)) == want
+
+
+def test_touches_beyond_the_lateness_limit_never_reach_the_store(spark, scratch):
+    day = 86_400_000
+    source = os.path.join(scratch, "source")
+    for i, at in enumerate([20 * day, 2 * day, 19 * day]):
+        rows = [(1, i, at, "email", False)]
+        spark.createDataFrame(rows, CHANNEL_TOUCH_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = start_watermarked_credit(spark, source, f"{scratch}/store", f"{scratch}/checkpoint")
+        query.awaitTermination()
+    assert sorted(r.event_id for r in journey_store.read_table(spark, f"{scratch}/store", "touches").collect()) == [0, 2]

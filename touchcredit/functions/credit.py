@@ -11,6 +11,8 @@ among its players. No coalition is ever enumerated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from touchcredit.functions.vocabulary import PATH_SEP
 
 # A timeline element is valid when it is an optional minus sign and base-10
 # digits whose value fits a bigint.
-TIME_ELEMENT_PATTERN = r"^-?[0-9]+$"
+TIME_ELEMENT_PATTERN = r"^-?[0-9]+\z"
 
 # Path faults, in the order they are checked.
 FAULT_NULL = "null_value"
@@ -34,7 +36,7 @@ def _quoted(sep: str) -> str:
 
 def strip_trailing_separators(text: Column, sep: str = PATH_SEP) -> Column:
     """Remove every trailing separator, so ``A=>B=>`` reads as ``A=>B``."""
-    return F.regexp_replace(text, "(" + _quoted(sep) + ")+$", "")
+    return F.regexp_replace(text, "(?:" + _quoted(sep) + r")++\z", "")
 
 
 def split_path(text: Column, sep: str = PATH_SEP) -> Column:
@@ -62,7 +64,8 @@ def path_fault(path: Column, timeline: Column, sep: str = PATH_SEP) -> Column:
     p = strip_trailing_separators(path, sep)
     t = strip_trailing_separators(timeline, sep)
     q = _quoted(sep)
-    well_formed = t.rlike(f"^-?[0-9]+({q}-?[0-9]+)*$")
+    # Possessive groups repeat in a loop; others recurse, and overflow on a long path.
+    well_formed = t.rlike(f"^-?[0-9]++(?:{q}-?[0-9]++)*+\\z")
     in_range = ~t.rlike("[0-9]{19}") | F.forall(split_path(t, sep), is_time_element)
     return (
         F.when(path.isNull() | timeline.isNull(), F.lit(FAULT_NULL))
@@ -86,23 +89,40 @@ def distinct_count(channels: Column) -> Column:
 
 
 def path_weights(channels: Column) -> Column:
-    """Credit of every touch of a path, in path order: ``1 / k / f``.
+    """Credit of every touch of a path, in path order: ``1 / k / f``."""
+    k = distinct_count(channels)
+    return F.transform(F.arrays_zip(occurrences(channels).alias("f"), F.array_repeat(k, F.size(channels)).alias("k")), lambda x: F.lit(1.0) / x["k"] / x["f"])
 
-    The occurrences of a channel are counted as the path's size minus the size
-    of the path with that channel removed; ``array_remove`` is a compiled loop,
-    so only the outer per-touch step is an interpreted lambda. Work per path is
-    quadratic in its length and bounded by the longest single path, never by
-    the data volume.
-    """
-    return F.transform(occurrences(channels), lambda f: F.lit(1.0) / distinct_count(channels) / f)
+
+# Up to this many touches, comparing all of them is cheaper than sorting.
+_SHORT_PATH = 64
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` over ``value``, computed once however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def occurrences(channels: Column) -> Column:
     """For every touch of a path, how often its channel occurs in the path.
 
-    ``array_remove`` is a compiled loop; the lambda only references the array
-    column itself, so a caller that materializes ``channels`` first pays one
-    pass over the path per touch and nothing more.
+    A long path is sorted by channel, so its runs of equal channels give the counts
+    without comparing each touch with all others.
     """
-    n = F.size(channels)
-    return F.transform(channels, lambda c: n - F.size(F.array_remove(channels, c)))
+
+    def counted(touches: Column) -> Column:
+        n = F.size(touches)
+        first = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get(touches, i - 1)["c"] != F.get(touches, i)["c"]))
+
+        def lengths(starts: Column) -> Column:
+            run = F.transform(starts, lambda at, j: F.coalesce(F.get(starts, j + 1), n) - at)
+            return F.flatten(F.transform(run, lambda size: F.array_repeat(size, size)))
+
+        in_order = F.sort_array(F.zip_with(touches, _bind(first, lengths), lambda x, f: F.struct(x["i"].alias("i"), f.alias("f"))))
+        return F.transform(in_order, lambda x: x["f"])
+
+    def short(path: Column) -> Column:
+        return F.transform(path, lambda c: F.size(path) - F.size(F.array_remove(path, c)))
+
+    by_channel = F.sort_array(F.transform(channels, lambda c, i: F.struct(c.alias("c"), i.alias("i"))))
+    return F.when(F.size(channels) <= _SHORT_PATH, _bind(channels, short)).otherwise(_bind(by_channel, counted))

@@ -19,13 +19,18 @@ from pyspark.sql import SparkSession
 CREDIT_FUNCTION = "path_credit"
 DATES_FUNCTION = "path_dates"
 
-_SPLIT = r"split(regexp_replace({s}, concat('(\\Q', sep, '\\E)+$'), ''), concat('\\Q', sep, '\\E'), -1)"
+_SPLIT = r"split(regexp_replace({s}, concat('(?:\\Q', sep, '\\E)++\\z'), ''), concat('\\Q', sep, '\\E'), -1)"
 
 _CREDIT_SQL = (
     f"CREATE OR REPLACE TEMPORARY FUNCTION {CREDIT_FUNCTION}(path STRING, sep STRING) "
     "RETURNS ARRAY<DOUBLE> RETURN "
+    # Touches sorted by channel form runs; a run's length is its channel's count.
     "transform(array(" + _SPLIT.format(s="path") + "), ch -> "
-    "transform(ch, c -> 1D / size(array_distinct(ch)) / size(filter(ch, x -> x = c))))[0]"
+    "transform(array(sort_array(transform(ch, (c, i) -> struct(c AS c, i AS i)))), s -> "
+    "transform(array(filter(sequence(0, size(s) - 1), i -> i = 0 OR get(s, i - 1).c <> get(s, i).c)), starts -> "
+    "transform(sort_array(zip_with(s, flatten(transform(transform(starts, "
+    "(at, j) -> coalesce(get(starts, j + 1), size(s)) - at), n -> array_repeat(1D / size(starts) / n, n))), "
+    "(x, w) -> struct(x.i AS i, w AS w))), x -> x.w))[0])[0])[0]"
 )
 
 
@@ -33,7 +38,7 @@ def _field(ms: str) -> dict[str, str]:
     d = f"date_from_unix_date(CAST(floor({ms} / 86400000) AS INT))"
     r = f"pmod({ms}, 86400000)"
     return {
-        "y": f"lpad(CAST(year({d}) AS STRING), 4, '0')",
+        "y": f"lpad(CAST(year({d}) AS STRING), greatest(4, length(CAST(year({d}) AS STRING))), '0')",
         "M": f"lpad(CAST(month({d}) AS STRING), 2, '0')",
         "d": f"lpad(CAST(day({d}) AS STRING), 2, '0')",
         "H": f"lpad(CAST(floor({r} / 3600000) AS STRING), 2, '0')",

@@ -82,13 +82,15 @@ def _parts(wall: Column) -> dict[str, Column]:
     gives null fields instead of failing the job."""
     day_no = F.floor(wall / F.lit(MS_PER_DAY)).try_cast("int")
     date = F.date_from_unix_date(day_no)
+    year = F.year(date).cast("string")
     r = F.pmod(wall, F.lit(MS_PER_DAY))
 
     def pad(c: Column, n: int) -> Column:
         return F.lpad(c.cast("string"), n, "0")
 
     return {
-        "yyyy": pad(F.year(date), 4),
+        # Years after 9999 keep all their digits.
+        "yyyy": F.lpad(year, F.greatest(F.length(year), F.lit(4)), "0"),
         "MM": pad(F.month(date), 2),
         "dd": pad(F.dayofmonth(date), 2),
         "HH": pad(F.floor(r / F.lit(MS_PER_HOUR)), 2),

@@ -108,7 +108,7 @@ def path_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths per length: count, share of all valid paths, mean distinct
     channels. ``singleGoal`` with time 0 has length 0."""
     valid = _valid(spark, tables_dir)
-    empty = (F.col("user_pathR") == F.lit(SINGLE_GOAL)) & (F.col("timeline") == F.lit("0"))
+    empty = (F.col("channels") == F.array(F.lit(SINGLE_GOAL))) & (F.col("times") == F.array(F.lit(0).cast("bigint")))
     lengths = valid.select(
         F.when(empty, F.lit(0)).otherwise(F.size("channels")).cast("int").alias("touches"),
         F.when(empty, F.lit(0)).otherwise(distinct_count(F.col("channels"))).alias("_k"),

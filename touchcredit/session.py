@@ -44,6 +44,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/touchcredit/{name}/{uuid.uuid4().hex}"
 
 
+def table_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether anything is stored at ``folder``, in any file system Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def conf_int(spark: SparkSession, key: str, default: int) -> int:
     """Integer tunable ``spark.touchcredit.<key>`` with a default."""
     value = spark.conf.get(_PREFIX + key, None)

@@ -145,29 +145,3 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     cols = [c for c in raw.columns if c != "event_id"]
     best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("loaded_at"))
     return raw.groupBy("event_id").agg(best.alias("_d")).select("event_id", *[F.col(f"_d.{c}").alias(c) for c in cols])
-
-
-def known_source_touches(touches: DataFrame) -> DataFrame:
-    return touches.where(is_known_source(F.col("src")))
-
-
-def unknown_source_touches(touches: DataFrame) -> DataFrame:
-    return touches.where(~is_known_source(F.col("src")))
-
-
-def keyed_ad_touches(
-    clean: DataFrame,
-    depth: str,
-    targets: list[str] | tuple[str, ...],
-    extra: tuple[str, ...] = (),
-) -> DataFrame:
-    """Deduplicated known-source ad touches in the normalized touch schema:
-    channel key at ``depth``, conversion when the goal is one of ``targets``."""
-    return clean.select(
-        "user_id",
-        "event_id",
-        F.col("hit_ms").alias("ts_ms"),
-        channel_key(depth).alias("channel"),
-        is_goal(F.col("goal_number"), targets).alias("is_conversion"),
-        *extra,
-    )

@@ -8,11 +8,9 @@ Parquet tables partitioned by bucket::
     <store>/touches/bucket=<b>/...
     <store>/<derived name>/bucket=<b>/...
 
-Merging a batch touches only the buckets of the users in the batch: their
-stored touches are read (partition pruning), united with the batch and
-deduplicated on the event id, materialized with a reliable checkpoint, and
-then those buckets' partitions are replaced in every table (dynamic partition
-overwrite). Other buckets are never read or written.
+Merging a batch adds its touches to the stored ones, which are never rewritten, then
+reads the touches of its users' buckets and replaces those buckets in every derived
+table. Other buckets are never read or written.
 
 Merging is idempotent: merging a batch again, or retrying a merge that stopped
 half way, leaves the same tables. That makes it safe as the sink of a stream
@@ -25,7 +23,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
@@ -43,14 +40,6 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """A bucketed table of the store, or None before its first write."""
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _write_buckets(df: DataFrame, path: str) -> None:
     """Replace the given buckets' partitions. Rebalancing on the bucket lets
     adaptive execution write few files per bucket and split a heavy one."""
@@ -96,21 +85,22 @@ def merge_touches(
     affected = sorted(r[0] for r in new.select("bucket").distinct().collect())
     if not affected:
         return []
-    merged = new
-    stored = _read(spark, f"{store}/touches")
-    if stored is not None:
-        merged = stored.where(F.col("bucket").isin(affected)).select(*new.columns).unionByName(new)
-    merged = merged.dropDuplicates(["event_id"]).checkpoint()
-    _write_buckets(merged, f"{store}/touches")
+    # Stored touches are only ever added to. A merge that stops anywhere loses none of
+    # them, and its retry adds copies, which drop out here, and derives the rest anew.
+    new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{store}/touches")
+    stored = spark.read.schema(new.schema).option("basePath", f"{store}/touches").parquet(f"{store}/touches")
+    merged = stored.where(F.col("bucket").isin(affected)).select(*new.columns).dropDuplicates(["event_id"]).checkpoint()
     for name, derive in derived.items():
         _write_buckets(derive(merged), f"{store}/{name}")
     return affected
 
 
-def read_table(spark: SparkSession, store_dir: str, name: str = "journeys") -> DataFrame:
-    """A table of the store, without its bucket column."""
-    df = spark.read.option("basePath", f"{store_dir.rstrip('/')}/{name}").parquet(f"{store_dir.rstrip('/')}/{name}")
-    return df.drop("bucket")
+def read_table(spark: SparkSession, store_dir: str, name: str = "journeys", schema: str | None = None) -> DataFrame:
+    """A table of the store, without its bucket column. With a ``schema`` it may
+    have no rows yet."""
+    path = f"{store_dir.rstrip('/')}/{name}"
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(f"{schema}, bucket int") if schema else reader).parquet(path).drop("bucket")
 
 
 def read_journeys(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from touchcredit.functions.channels import is_known_source
 from touchcredit.operators import journeys as J
@@ -95,33 +94,30 @@ def stream_paths_result(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, store_dir: str, batch: DataFrame, buckets: int = DEFAULT_DELIVERY_BUCKETS) -> list[int]:
-    """Merge a batch of raw deliveries into ``<store>/clean`` (one row per
-    known-source touch, earliest-loaded delivery) and ``<store>/quarantine``
-    (touches from unknown or null sources), both bucketed by event id."""
+    """Merge a batch of raw deliveries into ``<store>/first``: one row per touch, its
+    earliest-loaded delivery, with ``known`` telling whether its source is known.
+
+    Deliveries are only ever added to ``<store>/deliveries``, so a merge that stops
+    anywhere loses none, and its retry derives the same rows. Both tables are bucketed
+    by event id; a batch rewrites the first deliveries of its own buckets.
+    """
     store = store_dir.rstrip("/")
     checkpoint_root(spark)
     new = batch.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
     affected = sorted(r[0] for r in new.select("bucket").distinct().collect())
     if not affected:
         return []
-    merged = new
-    for name in ("clean", "quarantine"):
-        try:
-            stored = spark.read.option("basePath", f"{store}/{name}").parquet(f"{store}/{name}")
-        except AnalysisException:
-            continue
-        merged = merged.unionByName(stored.where(F.col("bucket").isin(affected)).select(*new.columns))
-    merged = first_deliveries(merged).checkpoint()
-    known = is_known_source(F.col("src"))
-    for name, cond in (("clean", known), ("quarantine", ~known)):
-        (
-            merged.where(cond)
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{store}/{name}")
-        )
+    new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{store}/deliveries")
+    stored = spark.read.schema(new.schema).option("basePath", f"{store}/deliveries").parquet(f"{store}/deliveries")
+    first = first_deliveries(stored.where(F.col("bucket").isin(affected)).select(*new.columns))
+    (
+        first.withColumn("known", is_known_source(F.col("src")))
+        .hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(f"{store}/first")
+    )
     return affected
 
 
@@ -143,4 +139,10 @@ def start_delivery_stream(
 
 
 def clean_touch_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_table(spark, store_dir, "clean")
+    """Touches from known sources, one row each."""
+    return read_table(spark, store_dir, "first").where("known").drop("known")
+
+
+def quarantined_touch_table(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Touches from unknown or null sources, one row each."""
+    return read_table(spark, store_dir, "first").where("not known").drop("known")

@@ -24,15 +24,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from touchcredit.functions.timefmt import MS_PER_DAY
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
+from touchcredit.session import table_exists
 from touchcredit.streaming.journey_store import merge_touches, read_table
 from touchcredit.streaming.touch_stream import CHANNEL_TOUCH_SCHEMA
 
 DEFAULT_LATENESS = "2 days"
+CREDIT_SCHEMA = "channels string, conv_day_no bigint, shapley_value double"
 _LATENESS_MS = {"day": MS_PER_DAY, "hour": 3_600_000, "minute": 60_000, "second": 1000}
 
 
@@ -63,10 +64,9 @@ def conversion_day_credit_of(touches: DataFrame) -> DataFrame:
 
 
 def _read_meta(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
-    try:
-        row = spark.read.parquet(f"{store}/meta").first()
-    except AnalysisException:
+    if not table_exists(spark, f"{store}/meta"):
         return None, None
+    row = spark.read.parquet(f"{store}/meta").first()
     return (row.max_ts, row.emitted_through) if row else (None, None)
 
 
@@ -79,7 +79,7 @@ def _emit_closed_days(spark: SparkSession, store: str, batch_max: int | None, la
     # Days whose end is at or before the watermark are closed.
     closed_through = (max_ts - lateness) // MS_PER_DAY - 1
     if emitted is None or closed_through > emitted:
-        credit = read_table(spark, store, "conversion_day_credit").where(F.col("conv_day_no") <= closed_through)
+        credit = read_table(spark, store, "conversion_day_credit", CREDIT_SCHEMA).where(F.col("conv_day_no") <= closed_through)
         if emitted is not None:
             credit = credit.where(F.col("conv_day_no") > emitted)
         out = credit.groupBy("channels", "conv_day_no").agg(F.sum("shapley_value").alias("shapley_value")).select(
@@ -111,7 +111,13 @@ def start_watermarked_credit(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
-        touches = batch.drop("event_time").persist()
+        touches = batch.drop("event_time")
+        newest, _ = _read_meta(session, store)
+        if newest is not None:
+            # Spark drops late rows by the watermark of the batch before; days close by
+            # the newest touch so far, so rows are held to that limit here.
+            touches = touches.where(F.col("ts_ms") >= newest - late_ms)
+        touches = touches.persist()
         batch_max = touches.agg(F.max("ts_ms")).first()[0]
         merge_touches(session, store, touches, {"conversion_day_credit": conversion_day_credit_of})
         touches.unpersist()
