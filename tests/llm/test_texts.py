@@ -129,7 +129,7 @@ def test_license_notices(spark, odd):
 
 def test_secrets(spark):
     # The credentials are made up for the test.
-    rows = [(i, f"{prose(i)} password={hash(i) & 0xFFFFFFFFFFFFFFFF:018x} {prose(i + 500)} internationalisation") for i in range(40)] + [(99, None), (98, "")]
+    rows = [(i, f"{prose(i)} password=a{random.Random(i).getrandbits(68):017x} {prose(i + 500)} internationalisation") for i in range(40)] + [(99, None), (98, "")]
     found = secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.doc_id for r in found) == list(range(40))
     assert secrets.secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
