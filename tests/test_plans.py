@@ -36,8 +36,8 @@ def test_path_reports_need_one_shuffle(spark, data_root):
 
 
 def test_journey_pipeline_shuffles_touch_rows_once(spark, data_root):
-    plan = _plan(touch_queries.converted_paths(spark, _sf(data_root)))
-    # Deduplication rides on the (user, block) shuffle: no shuffle on the event id alone.
-    assert "hashpartitioning(event_id#" not in plan
-    # One shuffle of touch rows on (user, block), one of the narrow block totals.
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, _block#\d+L", plan)) == 2
+    plan = _plan(touch_queries.order_user_touches(spark, _sf(data_root)))
+    # Copies are dropped, and touches numbered, behind one shuffle on the user and one scan.
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, \d+\)", plan)
+    assert plan.count("FileScan") == 1

@@ -5,22 +5,22 @@ order: its position and the number of conversions before it. A window
 partitioned by user computes that, but puts every touch of a user into one
 task; a crawler holding a large share of all rows would then run alone.
 
-This operator computes the same running counts as a two-level prefix scan:
-
-1. Count rows per user (a partial aggregate, so skew-safe). Users above a
-   threshold are *hot*. The threshold is at least ``total rows / max_hot_keys``,
-   so there are never more than ``max_hot_keys`` hot users and the hot list is
-   safe to broadcast whatever the data volume.
-2. A hot user's touches are cut into time blocks of about ``block_rows`` rows
-   (a millisecond holding more than that is cut further by event-id range);
-   every other user is one block. Per-block totals, computed from a narrow
-   projection of the touches (a partial aggregate), are prefix-summed per user;
-   that table has one row per block, so even a hot user contributes only
-   ``rows / block_rows`` rows to it.
-3. Touches are shuffled once, on ``(user, block)``; deliveries of one touch
-   meet there and the first is kept, a window partitioned by ``(user, block)``
-   adds the running counts inside the block, and the block's offsets are joined
-   on. No task ever holds more than one block of one user.
+This operator numbers most users just so, with one shuffle of their touches.
+*Hot* users, those with more than ``hot_rows`` rows, are numbered in blocks:
+
+1. A hot user's time line is cut into equal spans, as many as it holds blocks of
+   ``block_rows`` rows. A span that still holds more than twice that is cut again
+   between its own first and last touch, and a single crowded millisecond by event
+   id, until no block is too large. So a burst is cut finely and quiet times aren't.
+2. Touches are shuffled on ``(user, block)``; a window adds the running counts
+   inside the block.
+3. Totals of the blocks, one row each, are summed over the user's earlier blocks and
+   joined on.
+
+Cuts are found by small jobs that run when the operator is called; later ones read
+only the rows of crowded blocks. At most ``max_hot_keys`` users or blocks, the
+largest, are cut at a time, which bounds what is broadcast. Any further one holds less
+than ``1 / max_hot_keys`` of all rows.
 
 Running counts are exact: blocks are contiguous, ordered ranges of the user's
 time line, and the order inside a block is the full touch order.
@@ -28,21 +28,19 @@ time line, and the order inside a block is the full touch order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.session import conf_int
 
-# A user with more rows than this is split into time blocks.
+# A user with more rows than this is split into blocks.
 DEFAULT_HOT_ROWS = 1_000_000
-# Upper bound on the number of hot users, which bounds the broadcast hot list.
+# Most users or blocks cut at a time, which bounds the broadcast list of cuts.
 DEFAULT_MAX_HOT_KEYS = 10_000
-# Target rows per time block of a hot user.
+# Target rows per block of a hot user.
 DEFAULT_BLOCK_ROWS = 250_000
-# Most event-id ranges one millisecond of a hot user is cut into.
-MAX_SUB_BLOCKS = 100_000
 
 TOUCH_ORDER = ("ts_ms", "event_id")
 
@@ -70,7 +68,8 @@ def number_touches(
       the journey the touch belongs to when journeys end at conversions;
     - ``user_touches`` and ``user_conversions``: the key's totals;
     - ``is_last``: whether this is the key's last touch;
-    - ``time_block``: the touch's time block (0 unless its key is hot);
+    - ``time_block``: the touch's block, as its place in each cut (empty unless its
+      key is hot);
     - ``conv_before_start``: conversions with ``ts_ms < start_ms`` (only when
       ``start_ms`` is given; a column allows a per-row start).
 
@@ -92,116 +91,137 @@ def number_touches(
     hot_rows = hot_rows if hot_rows is not None else conf_int(spark, "hotRows", DEFAULT_HOT_ROWS)
     max_hot_keys = max_hot_keys if max_hot_keys is not None else conf_int(spark, "maxHotKeys", DEFAULT_MAX_HOT_KEYS)
     block_rows = block_rows if block_rows is not None else conf_int(spark, "blockRows", DEFAULT_BLOCK_ROWS)
-    keys, order, prefer = list(keys), list(order), list(prefer)
-    order_key = F.struct(*[F.col(c) for c in order])
-    conv = F.col("is_conversion").cast("long")
-    sized = touches if stats is None else stats
-
-    # 1. Hot keys: at most max_hot_keys of them, through the data-derived cutoff.
+    keys, order = list(keys), list(order)
     id_col = dedupe_by or "event_id"
-    has_ids = id_col in sized.columns
-    per_key = sized.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("ts_ms").alias("_lo"),
-        F.max("ts_ms").alias("_hi"),
-        *([F.min(id_col).alias("_elo"), F.max(id_col).alias("_ehi")] if has_ids else []),
-    )
-    total = sized.select(F.count(F.lit(1))).scalar()
-    cutoff = F.greatest(F.lit(hot_rows), F.ceil(total / F.lit(max_hot_keys)))
-    hot = per_key.where(F.col("_n") > cutoff)
-    blocks_wanted = F.ceil(F.col("_n") / F.lit(block_rows))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / blocks_wanted)).cast("long")
-    if has_ids:
-        # A hot key whose busiest millisecond alone exceeds a block is cut
-        # into one block per millisecond and event-id range, which keeps
-        # blocks contiguous in (time, id) order.
-        busiest = (
-            sized.join(F.broadcast(hot.select(*keys)), keys)
-            .groupBy(*keys, "ts_ms")
-            .agg(F.count(F.lit(1)).alias("_m"))
-            .groupBy(*keys)
-            .agg(F.max("_m").alias("_ms_max"))
+    if start_ms is not None:
+        touches = touches.withColumn("_start", start_ms if isinstance(start_ms, Column) else F.lit(start_ms))
+    touches = touches.withColumn("_block", _no_block())
+    first = _first_deliveries(keys, order, list(prefer), dedupe_by, keep)
+
+    cuts = _find_cuts(touches if stats is None else stats, keys, id_col, hot_rows, max_hot_keys, block_rows)
+    if not cuts:
+        return _finish(_number_whole(first(touches, keys), keys, order))
+    hot = F.broadcast(cuts[0].select(*keys))
+    whole = _number_whole(first(touches.join(hot, keys, "left_anti"), keys), keys, order)
+    blocked = touches.join(hot, keys, "left_semi")
+    for cut in cuts:
+        blocked = _apply_cut(blocked, cut, keys, id_col, "left")
+    in_blocks = _number_in_blocks(first(blocked, [*keys, "_block"]), keys, order)
+    return _finish(whole.unionByName(in_blocks))
+
+
+def _no_block() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def _conversion() -> Column:
+    return F.col("is_conversion").cast("long")
+
+
+def _find_cuts(
+    sized: DataFrame, keys: list[str], id_col: str, hot_rows: int, max_hot_keys: int, block_rows: int
+) -> list[DataFrame]:
+    """Tables of cuts, to be applied in turn: the first cuts hot keys, each further one
+    the blocks that are still too large. Empty if no key is hot."""
+    event = F.col(id_col) if id_col in sized.columns else F.lit(0).cast("long")
+    rows = sized.select(*keys, "ts_ms", event.alias(id_col), _no_block().alias("_block"))
+    cuts: list[DataFrame] = []
+    most = hot_rows
+    while True:
+        sizes = rows.groupBy(*keys, "_block").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("ts_ms").alias("_lo"),
+            F.max("ts_ms").alias("_hi"),
+            F.min(id_col).alias("_id_lo"),
+            F.max(id_col).alias("_id_hi"),
         )
-        sub = F.least(F.lit(MAX_SUB_BLOCKS), F.ceil(F.col("_ms_max") / F.lit(block_rows))).cast("long")
-        hot = hot.join(busiest, keys).select(
-            *keys,
-            "_lo",
-            F.when(sub > 1, F.lit(1).cast("long")).otherwise(width).alias("_width"),
-            sub.alias("_sub"),
-            "_elo",
-            F.greatest(F.lit(1), F.ceil((F.col("_ehi") - F.col("_elo") + F.lit(1)) / sub)).cast("long").alias("_ew"),
+        by_time = F.col("_hi") > F.col("_lo")
+        low = F.when(by_time, F.col("_lo")).otherwise(F.col("_id_lo"))
+        high = F.when(by_time, F.col("_hi")).otherwise(F.col("_id_hi"))
+        width = F.ceil((high - low + F.lit(1)) / F.ceil(F.col("_n") / F.lit(block_rows))).cast("long")
+        crowded = (
+            sizes.where((F.col("_n") > most) & (by_time | (F.col("_id_hi") > F.col("_id_lo"))))
+            .orderBy(F.desc("_n"), *keys, "_block")
+            .limit(max_hot_keys)
+            .select(*keys, "_block", by_time.alias("_by_time"), low.alias("_low"), width.alias("_width"))
         )
-    else:
-        hot = hot.select(*keys, "_lo", width.alias("_width"), F.lit(1).cast("long").alias("_sub"))
-    time_block = F.floor((F.col("ts_ms") - F.col("_lo")) / F.col("_width")).cast("long")
-    block = F.when(F.col("_width").isNull(), F.lit(0).cast("long"))
-    if has_ids:
-        id_block = F.floor((F.col(id_col) - F.col("_elo")) / F.col("_ew")).cast("long")
-        block = block.when(F.col("_sub") > 1, (F.col("ts_ms") - F.col("_lo")) * F.col("_sub") + id_block)
-    blocked = (
-        touches.join(F.broadcast(hot), keys, "left")
-        .withColumn("_block", block.otherwise(time_block))
-        .drop("_lo", "_width", "_sub", "_elo", "_ew")
+        found = crowded.collect()
+        if not found:
+            return cuts
+        cuts.append(sized.sparkSession.createDataFrame(found, crowded.schema))
+        rows = _apply_cut(rows, cuts[-1], keys, id_col, "inner")
+        most = 2 * block_rows
+
+
+def _apply_cut(rows: DataFrame, cut: DataFrame, keys: list[str], id_col: str, how: str) -> DataFrame:
+    """Append the place within the cut to the blocks that it cuts."""
+    value = F.when(F.col("_by_time"), F.col("ts_ms")).otherwise(F.col(id_col))
+    place = F.floor((value - F.col("_low")) / F.col("_width")).cast("long")
+    block = F.when(F.col("_width").isNull(), F.col("_block")).otherwise(F.concat("_block", F.array(place)))
+    return rows.join(F.broadcast(cut), [*keys, "_block"], how).withColumn("_block", block).drop("_by_time", "_low", "_width")
+
+
+def _first_deliveries(
+    keys: list[str], order: list[str], prefer: list[str], dedupe_by: str | None, keep: str | None
+) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """A function that keeps each touch's first delivery, and of these the rows to keep.
+    Deliveries of a touch stand next to each other in the order of their group."""
+
+    def first(rows: DataFrame, group: list[str]) -> DataFrame:
+        if dedupe_by is not None:
+            previous = F.lag(dedupe_by).over(Window.partitionBy(*group).orderBy(*order, *prefer))
+            rows = rows.withColumn("_prev", previous)
+            rows = rows.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedupe_by))).drop("_prev")
+        return rows if keep is None else rows.where(F.col(keep))
+
+    return first
+
+
+def _totals(rows: DataFrame) -> dict[str, Column]:
+    """Sums over touches that become a key's totals."""
+    sums = {"user_touches": F.count(F.lit(1)), "user_conversions": F.sum(_conversion())}
+    if "_start" in rows.columns:
+        early = F.when(F.col("ts_ms") < F.col("_start"), _conversion()).otherwise(F.lit(0))
+        sums["conv_before_start"] = F.sum(early)
+    return sums
+
+
+def _number_whole(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Running counts and totals by windows over whole keys."""
+    key = Window.partitionBy(*keys)
+    running = key.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "*",
+        F.row_number().over(key.orderBy(*order)).cast("long").alias("seq_no"),
+        (F.sum(_conversion()).over(running) - _conversion()).alias("journey_no"),
+        *[total.over(key).alias(name) for name, total in _totals(rows).items()],
     )
-    if start_ms is not None:
-        blocked = blocked.withColumn("_start", start_ms if isinstance(start_ms, Column) else F.lit(start_ms))
-
-    # 2. Block totals from a narrow projection of the touches: a small
-    #    aggregate with one row per (key, block).
-    extra = ([keep] if keep else []) + (["_start"] if start_ms is not None else [])
-    narrow_cols = list(dict.fromkeys([*keys, "_block", "ts_ms", *order, *prefer, "is_conversion", *extra]))
-    narrow = blocked.select(*narrow_cols)
-    if dedupe_by is not None:
-        rest = [c for c in narrow_cols if c != dedupe_by]
-        first = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in [*order, *prefer] if c != dedupe_by]))
-        rest = [c for c in rest if c not in keys]
-        first = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in [*order, *prefer] if c != dedupe_by]))
-        narrow = narrow.groupBy(*keys, dedupe_by).agg(first.alias("_d")).select(*keys, dedupe_by, "_d.*")
-    if keep is not None:
-        narrow = narrow.where(F.col(keep))
-    block_aggs = [
-        F.count(F.lit(1)).alias("_b_n"),
-        F.sum(conv).alias("_b_conv"),
-        F.max(order_key).alias("_b_last"),
-    ]
-    if start_ms is not None:
-        block_aggs.append(F.sum(F.when(F.col("ts_ms") < F.col("_start"), conv).otherwise(F.lit(0))).alias("_b_cs"))
-    blocks = narrow.groupBy(*keys, "_block").agg(*block_aggs)
-
-    per_user = Window.partitionBy(*keys)
-    before = per_user.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [
-        F.coalesce(F.sum("_b_n").over(before), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_b_conv").over(before), F.lit(0)).alias("_conv_before"),
-        F.sum("_b_n").over(per_user).alias("user_touches"),
-        F.sum("_b_conv").over(per_user).alias("user_conversions"),
-        F.max("_b_last").over(per_user).alias("_user_last"),
-    ]
-    if start_ms is not None:
-        offsets.append(F.sum("_b_cs").over(per_user).alias("conv_before_start"))
-    offsets_df = blocks.select(*keys, "_block", *offsets)
-
-    # 3. The one shuffle of whole touches, on (key, block): deliveries of a
-    #    touch meet in one partition, next to each other in order, so the
-    #    first is kept there; then running counts inside the block.
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    wide = blocked
-    if dedupe_by is not None:
-        by_preference = Window.partitionBy(*keys, "_block").orderBy(*order, *prefer)
-        previous = F.lag(dedupe_by).over(by_preference)
-        wide = wide.withColumn("_prev", previous).where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedupe_by)))
-        wide = wide.drop("_prev")
-    if keep is not None:
-        wide = wide.where(F.col(keep))
-    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    windowed = wide.select("*", F.row_number().over(in_block).alias("_rn"), F.sum(conv).over(running).alias("_run_conv"))
-
-    helper = ["_rn", "_run_conv", "_rows_before", "_conv_before", "_user_last", "_start"]
+
+
+def _number_in_blocks(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Running counts inside blocks, plus the totals of the key's earlier blocks."""
+    totals = _totals(rows)
+    blocks = rows.groupBy(*keys, "_block").agg(*[total.alias(f"_{name}") for name, total in totals.items()])
+    key = Window.partitionBy(*keys)
+    before = key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *keys,
+        "_block",
+        F.coalesce(F.sum("_user_touches").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_user_conversions").over(before), F.lit(0)).alias("_conv_before"),
+        *[F.sum(f"_{name}").over(key).alias(name) for name in totals],
+    )
+    block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    running = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.select("*", F.row_number().over(block).alias("_row"), F.sum(_conversion()).over(running).alias("_conv"))
     return (
-        windowed.join(offsets_df, [*keys, "_block"])
-        .withColumn("seq_no", F.col("_rows_before") + F.col("_rn"))
-        .withColumn("journey_no", F.col("_conv_before") + F.col("_run_conv") - conv)
-        .withColumn("is_last", order_key == F.col("_user_last"))
-        .withColumnRenamed("_block", "time_block")
-        .drop(*helper)
+        counted.join(offsets, [*keys, "_block"])
+        .withColumn("seq_no", F.col("_rows_before") + F.col("_row"))
+        .withColumn("journey_no", F.col("_conv_before") + F.col("_conv") - _conversion())
+        .drop("_row", "_conv", "_rows_before", "_conv_before")
     )
+
+
+def _finish(numbered: DataFrame) -> DataFrame:
+    last = F.col("seq_no") == F.col("user_touches")
+    return numbered.withColumn("is_last", last).withColumnRenamed("_block", "time_block").drop("_start")
