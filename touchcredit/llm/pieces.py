@@ -9,9 +9,9 @@ path, minimum over paths) is the encoding.
 
 In a model trained by merging pairs, scores alone rank merges, not whole paths. Such
 a model gets one more machine: two pieces may follow each other only if merging
-their joined characters leaves them apart. That admits one path alone, the one which
-the merges give, so the search at each place ends with the first piece that may stand
-there. Such models have whole numbers for scores.
+their joined characters leaves them apart. That leaves one path to the end of a text
+and at most one to any place before, so it is found depth first, longest pieces first,
+and no place is visited twice. Such models have whole numbers for scores.
 
 No piece holds a blank after another character, so a text is cut before each word
 and the paths of short words are remembered.
@@ -56,6 +56,7 @@ class Transducer:
         for value, i in enumerate(self.bytes):
             self.written[i] = bytes([value])
         self.apart = lru_cache(1_000_000)(self._apart)
+        self.search = self._only_path if self.merged else self._shortest_path
         self.path = lru_cache(_REMEMBERED)(self._path)
 
     def _apart(self, left: str, right: str) -> bool:
@@ -73,25 +74,51 @@ class Transducer:
                 joined[i] = weigh(parts[i] + parts[i + 1], np.inf)
         return True
 
-    def _path(self, word: str) -> bytes:
-        """Ids on the shortest path through a word's lattice, as 32-bit integers."""
-        ends: list[tuple[float, int, str]] = [(0.0, 0, "")]
+    def _shortest_path(self, word: str) -> list[str]:
+        """Pieces on the path of least weight through a word's lattice."""
+        ends: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(word) + 1):
-            best = (np.inf, end - 1, word[end - 1])
+            best = (np.inf, end - 1)
             for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                weight = self.weights.get(piece, _BYTES if start == end - 1 else np.inf)
-                cost, _, last = ends[start]
-                if cost + weight < best[0] and not (self.merged and start and not self.apart(last, piece)):
-                    best = (cost + weight, start, piece)
-                    if self.merged:
-                        break
+                weight = self.weights.get(word[start:end], _BYTES if start == end - 1 else np.inf)
+                best = min(best, (ends[start][0] + weight, start))
             ends.append(best)
-        at, ids = len(word), []
+        at, path = len(word), []
         while at:
-            _, at, piece = ends[at]
-            ids.append([self.pieces[piece]] if piece in self.pieces else [self.bytes[b] for b in piece.encode()])
-        return array("i", [i for part in reversed(ids) for i in part]).tobytes()
+            start = ends[at][1]
+            path.append(word[start:at])
+            at = start
+        return path[::-1]
+
+    def _only_path(self, word: str) -> list[str]:
+        """Pieces on the one path through a word's lattice that merging allows."""
+        pieces, apart, longest, size = self.pieces, self.apart, self.longest, len(word)
+        path: list[str] = []
+        blocked: set[int] = set()
+        at, end = 0, min(longest, size)
+        while at < size:
+            while end > at:
+                piece = word[at:end]
+                if (piece in pieces or end == at + 1) and end not in blocked and (not at or apart(path[-1], piece)):
+                    break
+                end -= 1
+            if end > at:
+                path.append(piece)
+                at, end = end, min(end + longest, size)
+            else:
+                blocked.add(at)
+                at, end = at - len(path.pop()), at - 1
+        return path
+
+    def _path(self, word: str) -> bytes:
+        """Ids on a word's path, as 32-bit integers."""
+        ids: list[int] = []
+        for piece in self.search(word):
+            if piece in self.pieces:
+                ids.append(self.pieces[piece])
+            else:
+                ids.extend(self.bytes[b] for b in piece.encode())
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
@@ -102,7 +129,7 @@ class Transducer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` read."""
-        return b"".join([self.written[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(1)
