@@ -57,6 +57,8 @@ def number_touches(
     dedupe_by: str | None = None,
     prefer: Sequence[str] = (),
     keep: str | None = None,
+    pair: Callable[[DataFrame], DataFrame] | None = None,
+    pair_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add per-user running counts to touches.
 
@@ -84,6 +86,10 @@ def number_touches(
     superset of ``touches``, such as the stored rows, works, because only upper
     bounds of counts and bounds of times and ids are needed.
 
+    ``pair`` joins each touch with what it counts for, such as runs, and adds the
+    ``pair_keys`` to the key. Touches are shuffled by the other keys before that, so
+    the rows shuffled don't grow with the number of pairs.
+
     Tunables default to the session settings ``spark.touchcredit.hotRows``,
     ``spark.touchcredit.maxHotKeys`` and ``spark.touchcredit.blockRows``.
     """
@@ -93,20 +99,27 @@ def number_touches(
     block_rows = block_rows if block_rows is not None else conf_int(spark, "blockRows", DEFAULT_BLOCK_ROWS)
     keys, order = list(keys), list(order)
     id_col = dedupe_by or "event_id"
-    if start_ms is not None:
-        touches = touches.withColumn("_start", start_ms if isinstance(start_ms, Column) else F.lit(start_ms))
+    placed_by = [key for key in keys if key not in pair_keys]
+
+    def grouped(rows: DataFrame, *block: str) -> DataFrame:
+        if pair is not None:
+            rows = pair(rows.repartition(*placed_by, *block))
+        if start_ms is not None:
+            rows = rows.withColumn("_start", start_ms if isinstance(start_ms, Column) else F.lit(start_ms))
+        return first(rows, [*keys, *block])
+
     touches = touches.withColumn("_block", _no_block())
     first = _first_deliveries(keys, order, list(prefer), dedupe_by, keep)
 
-    cuts = _find_cuts(touches if stats is None else stats, keys, id_col, hot_rows, max_hot_keys, block_rows)
+    cuts = _find_cuts(touches if stats is None else stats, placed_by, id_col, hot_rows, max_hot_keys, block_rows)
     if not cuts:
-        return _finish(_number_whole(first(touches, keys), keys, order))
-    hot = F.broadcast(cuts[0].select(*keys))
-    whole = _number_whole(first(touches.join(hot, keys, "left_anti"), keys), keys, order)
-    blocked = touches.join(hot, keys, "left_semi")
+        return _finish(_number_whole(grouped(touches), keys, order))
+    hot = F.broadcast(cuts[0].select(*placed_by))
+    whole = _number_whole(grouped(touches.join(hot, placed_by, "left_anti")), keys, order)
+    blocked = touches.join(hot, placed_by, "left_semi")
     for cut in cuts:
-        blocked = _apply_cut(blocked, cut, keys, id_col, "left")
-    in_blocks = _number_in_blocks(first(blocked, [*keys, "_block"]), keys, order)
+        blocked = _apply_cut(blocked, cut, placed_by, id_col, "left")
+    in_blocks = _number_in_blocks(grouped(blocked, "_block"), keys, order)
     return _finish(whole.unionByName(in_blocks))
 
 
