@@ -25,7 +25,9 @@ from touchcredit.llm.words import hashed_words, slices, windows
 BITS = 22
 MAX_EXAMPLES = 16_000
 EPOCHS = 10
-ALPHA, BETA, L1 = 1.0, 1.0, 10.0
+ALPHA, BETA, L1 = 1.0, 1.0, 20.0
+# Toxic texts are few, so each counts for two in the fit.
+TOXIC_WEIGHT = 2.0
 REJECT_AT = 0.7
 
 
@@ -88,6 +90,7 @@ def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             zi, ni = z[slots], n[slots]
             w = weights(zi, ni)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -50, 50))) - label
+            error *= TOXIC_WEIGHT if label else 1.0
             z[slots] = zi + error - (np.sqrt(ni + error * error) - np.sqrt(ni)) / ALPHA * w
             n[slots] = ni + error * error
     w = weights(z, n)
