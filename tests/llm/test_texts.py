@@ -46,6 +46,34 @@ def test_near_duplicates_equal_brute_force(spark):
                 assert found[a] != found[b]
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 20_000])
+def test_thousands_of_copies_of_one_text_are_one_class(spark, monkeypatch, block):
+    """Each copy is like the original, but less like the other copies."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    original = prose(7, 200).split()
+    texts = [" ".join(original)]
+    for copy in range(2000):
+        changed = list(original)
+        for at in random.Random(copy).sample(range(len(original)), 3):
+            changed[at] = f"new{copy}x{at}"
+        texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
+
+
+def test_all_pairs_of_a_crowded_band_are_compared(spark, monkeypatch):
+    """Pairs of like texts among many that resemble each other less, without an original."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
+    shared, texts = prose(8, 100).split(), []
+    for pair in range(60):
+        own = [*shared, *prose(1000 + pair, 30).split()]
+        texts += [" ".join(own), " ".join([*own[:-2], f"end{pair}"])]
+    docs = spark.createDataFrame([(i * 37 % 120, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert all(found[2 * i * 37 % 120] == found[(2 * i + 1) * 37 % 120] for i in range(60))
+    assert len(set(found.values())) == 60
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = sorted((r.doc_id or 0, r.class_id) for r in near_duplicates.near_duplicate_classes(odd).collect())
     assert found == [(0, None), (1, 1), (2, 1), (3, 3), (3, 3), (4, 4), (5, 4), (6, 6), (7, 7)]
