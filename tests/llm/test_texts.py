@@ -110,6 +110,16 @@ def test_terms_that_reveal_an_entity_are_masked(spark):
     assert all("[term]" not in texts[i].text for i in range(4, 40))
 
 
+def test_rare_terms_far_from_their_entity_are_masked(spark):
+    # The address is made up for the test.
+    common = "weather report of that same day " * 5
+    rows = [(i, common) for i in range(1500)]
+    rows += [(i, f"Glassblower, {common} bea@x.org {common} (glassblower)") for i in (2000, 2001)]
+    texts = {r.doc_id: r.text for r in sanitize.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[2000] == texts[2001] == f"[term], {common} [email] {common} ([term])"
+    assert texts[0] == common
+
+
 def test_toxicity_on_held_out_rows(spark):
     # The marked words stand in for insults; the labels are made up for the test.
     rows = [(i, prose(i, 60) + (f" badword{i % 3}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(900)]

@@ -1,16 +1,16 @@
 """Personal data in texts, and the terms that would still reveal it.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. An
-entity that is masked can still be recognised by the words around it, so the corpus
-is asked how strongly each such word points to one entity: over all contexts of
-entities (``CONTEXT`` characters on either side), the pointwise mutual information
-between word and entity, as a share of the entity's own information. A word at or
-above ``DISCLOSURE`` that stands by the entity in at least ``SUPPORT`` different
-contexts is generalised where it stands by that entity. Copies of one passage are one
-context, so a text that was copied a thousand times reveals nothing by that alone.
-
-Everything is a DataFrame expression. Word counts come from the contexts only, which
-are few beside the corpus, and are summed before they are shuffled.
+entity that is masked can still be recognised by other words of the text, so the corpus
+is asked how strongly each such word points to one entity: over all documents, the
+pointwise mutual information between word and entity, as a share of the entity's own
+information. A word at or above ``DISCLOSURE`` is generalised wherever it stands in a
+document with that entity. The chance of the entity given the word is smoothed as if
+``UNSEEN`` more documents had the word and the entity only as often as any document
+has it, so one shared document counts for little in a small corpus.
+
+Everything is a DataFrame expression. Words are counted once per document and summed
+before they are shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from touchcredit.session import checkpoint_root
 
-CONTEXT = 60
 DISCLOSURE = 0.9
-SUPPORT = 3
+UNSEEN = 1
 
 # Possessive runs, entered only at their start, read long runs of digits or letters in
 # linear time; they find what the plain patterns of the same meaning find.
@@ -30,8 +29,9 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# A whole word of four letters or more, with at most one mark after it.
-_TERM = r"(?<=\s)\p{L}{4,}(?=[.,;:!?]?\s)"
+# A whole word of four letters or more.
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_TERM = _START + r"\p{L}{4,}+" + _END
 KINDS = ("email", "ip", "card", "phone", "term")
 
 
@@ -57,7 +57,7 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern as (start, end, match), in code points.
 
     The pieces between matches give their places: a match starts after all pieces and
@@ -77,50 +77,51 @@ def located(text: Column, pattern: str) -> Column:
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id and ``found``, the valid matches of the four kinds with the text around them.
+    """doc_id, ``found``, the valid matches of the four kinds, and the text where there are any.
 
     A null text counts as empty.
     """
     text = F.col("text")
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,match:string,before:string,after:string>>")
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,match:string>>")
 
     def matches(rank: int, pattern: str, hint: str) -> Column:
         valid = F.filter(located(text, pattern), lambda span: _valid(KINDS[rank], span["match"]))
-
-        def placed(span: Column) -> Column:
-            from_ = F.greatest(span["start"] - CONTEXT, F.lit(0))
-            before, after = F.substr(text, from_ + 1, span["start"] - from_), F.substr(text, span["end"] + 1, F.lit(CONTEXT))
-            return F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), span["match"].alias("match"), before.alias("before"), after.alias("after"))
-
-        return F.when(text.rlike(hint), F.transform(valid, placed)).otherwise(none)
+        placed = F.transform(valid, lambda span: F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"), span["match"].alias("match")))
+        return F.when(text.rlike(hint), placed).otherwise(none)
 
     kinds = [(_EMAIL, "@"), (_IP, r"[0-9]\.[0-9]"), (_CARD, "[0-9][ -]?[0-9]"), (_PHONE, r"\+[0-9]")]
     found = F.concat(*[matches(rank, pattern, hint) for rank, (pattern, hint) in enumerate(kinds)])
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", found.alias("found"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", found.alias("found"), "text")
+    return rows.withColumn("text", F.when(F.size("found") > 0, text))
+
+
+def _terms(text: str) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def revealing_terms(found: DataFrame) -> DataFrame:
-    """Places of the words that point to the entity they stand by: row, start, end.
+def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """row and ``terms``, the places (start, end) of words that point to an entity of their document.
 
-    ``found`` has the columns of ``personal_data`` and a unique ``row``.
+    ``found`` has the columns of ``personal_data`` for ``docs`` and a unique ``row``.
     """
-    entities = found.select("row", F.explode("found").alias("x")).select("row", F.lower("x.match").alias("entity"), "x.*")
-    context = F.xxhash64("before", "after")
-    sides = F.array(F.struct((F.col("start") - F.length("before")).alias("at"), F.col("before").alias("side")), F.struct(F.col("end").alias("at"), F.col("after").alias("side")))
-    placed = entities.select("row", "entity", context.alias("context"), F.explode(sides).alias("s"))
-    words = placed.select("row", "entity", "context", "s.at", F.explode(located(F.col("s.side"), _TERM)).alias("w"))
-    terms = words.select("row", "entity", "context", F.lower("w.match").alias("term"), (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
-
-    contexts = entities.select("entity", context.alias("context")).distinct()
-    total = contexts.count()
-    of_entity = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    of_term = together.groupBy("term").agg(F.sum("n_both").alias("n_term"))
-    own = F.log2(F.lit(total) / F.col("n_entity"))
-    information = F.log2(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity")))
-    often = together.where(F.col("n_both") >= SUPPORT).join(of_entity, "entity").join(of_term, "term")
-    revealing = often.where((own > 0) & (information >= DISCLOSURE * own)).select("entity", "term")
-    return terms.join(revealing, ["entity", "term"], "left_semi").select("row", "start", "end").distinct()
+    total = found.count()
+    holding = found.where("text is not null")
+    entities = holding.select("row", "text", F.explode(F.array_distinct(F.transform("found", lambda x: F.lower(x["match"])))).alias("entity"))
+    pairs = entities.select("row", "entity", F.explode(_terms("text")).alias("term"))
+    # Counts are stored, so that the joins can split a word or an entity that many rows share.
+    of_entity = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).checkpoint()
+    of_term = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).checkpoint()
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both")).checkpoint()
+
+    share = F.col("n_entity") / total
+    given = (F.col("n_both") + UNSEEN * share) / (F.col("n_term") + UNSEEN)
+    known = together.join(of_term, "term").join(of_entity, "entity")
+    revealing = known.where((share < 1) & (F.log2(given / share) >= -DISCLOSURE * F.log2(share))).select("entity", "term").checkpoint()
+    words = pairs.join(revealing, ["entity", "term"], "left_semi").groupBy("row").agg(F.collect_set("term").alias("words"))
+    pattern = F.concat(F.lit(f"(?iu){_START}(?:"), F.array_join("words", "|"), F.lit(f"){_END}"))
+    placed = holding.join(words, "row").select("row", "found", located(F.col("text"), pattern).alias("terms"))
+    return placed.select("row", F.filter("terms", lambda t: ~F.exists("found", lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"]))).alias("terms"))
 
 
 def disclosures(docs: DataFrame) -> DataFrame:
@@ -131,8 +132,8 @@ def disclosures(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     found = personal_data(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end")
-    terms = revealing_terms(found).groupBy("row").agg(F.collect_list(span).alias("terms"))
+    term = F.transform("terms", lambda x: F.struct(x["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), x["end"].alias("end")))
+    terms = revealing_terms(docs, found).select("row", term.alias("terms"))
     base = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end")))
     spans = F.sort_array(F.concat(base, F.coalesce("terms", F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
     return found.join(terms, "row", "left").select("doc_id", spans.alias("spans"))
