@@ -120,6 +120,13 @@ def test_rare_terms_far_from_their_entity_are_masked(spark):
     assert texts[0] == common
 
 
+def test_rows_with_null_or_repeated_ids_are_masked_by_their_own_places(spark):
+    # The addresses are made up for the test.
+    rows = [(None, "to cy@x.org"), (1, "cy@x.org wrote"), (1, "then di@x.org wrote"), (1, None), (2, "")]
+    texts = [r.text for r in sanitize.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert Counter(texts) == Counter(["to [email]", "[email] wrote", "then [email] wrote", None, ""])
+
+
 def test_toxicity_on_held_out_rows(spark):
     # The marked words stand in for insults; the labels are made up for the test.
     rows = [(i, prose(i, 60) + (f" badword{i % 3}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(900)]

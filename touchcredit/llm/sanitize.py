@@ -76,10 +76,10 @@ def located(text: Column, pattern: str | Column) -> Column:
     return F.aggregate(pairs, none, add)["spans"]
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
+def personal_data(docs: DataFrame, *carried: str) -> DataFrame:
     """doc_id, ``found``, the valid matches of the four kinds, and the text where there are any.
 
-    A null text counts as empty.
+    A null text counts as empty. The columns named in ``carried`` come along.
     """
     text = F.col("text")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,match:string>>")
@@ -91,7 +91,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     kinds = [(_EMAIL, "@"), (_IP, r"[0-9]\.[0-9]"), (_CARD, "[0-9][ -]?[0-9]"), (_PHONE, r"\+[0-9]")]
     found = F.concat(*[matches(rank, pattern, hint) for rank, (pattern, hint) in enumerate(kinds)])
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", found.alias("found"), "text")
+    rows = docs.select("doc_id", *carried, F.coalesce("text", F.lit("")).alias("text")).select("doc_id", *carried, found.alias("found"), "text")
     return rows.withColumn("text", F.when(F.size("found") > 0, text))
 
 
@@ -124,19 +124,19 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     return placed.select("row", F.filter("terms", lambda t: ~F.exists("found", lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"]))).alias("terms"))
 
 
-def disclosures(docs: DataFrame) -> DataFrame:
+def disclosures(docs: DataFrame, *carried: str) -> DataFrame:
     """doc_id and ``spans`` (start, rank of the kind, end), by start and then kind.
 
     One row for each document, repeated ones included; ``spans`` is empty where
-    nothing was found.
+    nothing was found. The columns named in ``carried`` come along.
     """
     checkpoint_root(docs.sparkSession)
-    found = personal_data(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = personal_data(docs, *carried).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     term = F.transform("terms", lambda x: F.struct(x["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), x["end"].alias("end")))
     terms = revealing_terms(docs, found).select("row", term.alias("terms"))
     base = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end")))
     spans = F.sort_array(F.concat(base, F.coalesce("terms", F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
-    return found.join(terms, "row", "left").select("doc_id", spans.alias("spans"))
+    return found.join(terms, "row", "left").select("doc_id", *carried, spans.alias("spans"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
@@ -152,13 +152,13 @@ def sanitised(docs: DataFrame) -> DataFrame:
         name = F.get(F.array(*map(F.lit, KINDS)), span["rank"])
         return F.concat(F.substr("text", after + 1, span["start"] - after), F.lit("["), name, F.lit("]"))
 
-    found = disclosures(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-    spans = found.select("doc_id", F.aggregate("spans", none, apart).alias("spans"))
-    rest = F.substr("text", F.get("spans", F.size("spans") - 1)["end"] + 1)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", piece), ""), rest))
-    # The other columns travel in one struct, so their names can't clash with these.
+    # All columns travel in one struct with their own spans: ids may be null or repeated,
+    # and names can't clash with these.
     whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"))
-    return whole.join(spans, "doc_id", "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    rows = disclosures(whole, "doc").select("doc", F.col("doc.text").alias("text"), F.aggregate("spans", none, apart).alias("spans"))
+    rest = F.substr("text", F.get("spans", F.size("spans") - 1)["end"] + 1)
+    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", piece), ""), rest))
+    return rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def disclosure_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
