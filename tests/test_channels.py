@@ -35,7 +35,7 @@ def test_channel_key(spark, src, depth, want):
 @pytest.mark.parametrize("src", ["GA", " ga", None, "yandexx"])
 def test_unknown_source_is_an_error(spark, src):
     df = spark.createDataFrame([_row(src)], COLS)
-    with pytest.raises(Exception, match="Unknown data source"):
+    with pytest.raises(Exception, match="no channel key for source"):
         df.select(channel_key("session")).collect()
 
 

@@ -24,3 +24,17 @@ def test_unknown_grain_fails(spark):
     names = register_sql_functions(spark)
     with pytest.raises(Exception, match="unknown grain"):
         spark.sql(f"SELECT {names['dates']}('1', '=>', 'week')").collect()
+
+
+def test_dates_in_a_time_zone(spark):
+    names = register_sql_functions(spark)
+    # 2024-07-01 22:30 UTC: summer time in Berlin, the next day in Moscow.
+    row = spark.sql(
+        f"SELECT {names['dates']}('1719873000000', '=>', 'hour', 'Europe/Berlin') AS berlin, "
+        f"{names['dates']}('1719873000000', '=>', 'day', '+03:00') AS moscow, "
+        f"{names['local_time']}(0, 'Europe/Berlin') AS start, {names['local_time']}(9223372036854775807, 'UTC') AS never"
+    ).first()
+    assert row.berlin == ["2024-07-02:00"]
+    assert row.moscow == ["2024-07-02"]
+    assert str(row.start) == "1970-01-01 01:00:00"
+    assert row.never is None

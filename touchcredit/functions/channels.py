@@ -65,7 +65,7 @@ def _key(depth: Column, src: Column) -> Column:
         _optional(site & (depth == F.lit("session")), "ga_sessioncount"),
     )
     return F.when(ad | site, F.array_join(parts, KEY_SEP, NULL_TEXT)).otherwise(
-        F.raise_error(F.concat(F.lit("Unknown data source: "), F.coalesce(src, F.lit(NULL_TEXT))))
+        F.raise_error(F.concat(F.lit("no channel key for source "), F.coalesce(src, F.lit(NULL_TEXT))))
     )
 
 

@@ -72,7 +72,7 @@ def normalize_grain(grain: str) -> str:
     g = grain.lower()
     g = GRAIN_ALIASES.get(g, g)
     if g not in GRAIN_PATTERNS:
-        raise ValueError(f"`{grain}` format does not exist; use one of {sorted(GRAIN_PATTERNS)}")
+        raise ValueError(f"unknown grain {grain!r}; choose from {sorted(GRAIN_PATTERNS)}")
     return g
 
 
@@ -193,11 +193,11 @@ def grain_column(grain: Column) -> Column:
 def local_date_ms(text: str, tz: str = "+03:00") -> int:
     """Epoch ms of local midnight of an ISO date ``yyyy-MM-dd`` in zone ``tz``."""
     if not isinstance(text, str) or not _ISO_DATE_RE.match(text):
-        raise ValueError(f"Incorrect date {text!r}; use yyyy-MM-dd")
+        raise ValueError(f"{text!r} is not written as yyyy-MM-dd")
     try:
         day = _dt.date.fromisoformat(text)
     except ValueError as exc:
-        raise ValueError(f"Incorrect date {text!r}; not a calendar day") from exc
+        raise ValueError(f"{text!r} is not a day of the calendar") from exc
     _check_zone(tz)
     off = fixed_offset_ms(tz)
     if off is not None:

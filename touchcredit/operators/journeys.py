@@ -240,3 +240,15 @@ def journey_stats(numbered: DataFrame, keys: Sequence[str] = ("user_id",)) -> Da
         F.min("ts_ms").alias("first_ms"),
         F.max(F.when(F.col("is_conversion"), F.col("ts_ms"))).alias("conversion_ms"),
     ).withColumn("converted", F.col("conversion_ms").isNotNull())
+
+
+def channel_sets(marked: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One row per journey with the set of its path's channels: ``channel_set`` joins them
+    by ``=>`` in byte order, ``set_size`` counts them; an empty path is ``singleGoal``.
+    Each journey's channels are first reduced to one row each, so only distinct channels
+    are gathered. A channel containing ``=>`` is an error."""
+    journey = [*keys, "journey_no", "converted"]
+    channels = marked.select(*journey, F.when(F.col("in_path"), _checked_channel()).alias("_channel")).distinct()
+    gathered = channels.groupBy(*journey).agg(F.sort_array(F.collect_list("_channel")).alias("_set"))
+    chosen = F.when(F.size("_set") == 0, F.array(F.lit(SINGLE_GOAL))).otherwise(F.col("_set"))
+    return gathered.select(*journey, F.array_join(chosen, PATH_SEP).alias("channel_set"), F.size(chosen).alias("set_size"))

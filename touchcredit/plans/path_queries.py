@@ -141,3 +141,33 @@ def sql_credit_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"SELECT user_pathR, timeline, {names['credit']}(user_pathR, '=>') AS weights, "
         f"{names['dates']}(timeline, '=>', 'hour') AS dates FROM {view}"
     )
+
+
+def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: Shapley, linear, first-touch and last-touch credit over the same paths."""
+    models = P.model_credits(_valid(spark, tables_dir)).groupBy("channels")
+    return models.agg(*[F.sum(m).alias(m) for m in ("shapley_value", "linear", "first_touch", "last_touch")])
+
+
+def sql_daypart_credit(spark: SparkSession, tables_dir: str, tz: str = "Europe/Berlin") -> DataFrame:
+    """Credit per channel, weekday (1 Monday to 7 Sunday) and hour at ``tz``, in Spark SQL
+    with the registered functions."""
+    names = register_sql_functions(spark)
+    return spark.sql(
+        f"""
+        WITH parts AS (
+          SELECT {names["parts"]}(user_pathR, '=>') AS channels, {names["parts"]}(timeline, '=>') AS times,
+                 {names["credit"]}(user_pathR, '=>') AS weights
+          FROM {{paths}}
+        ), touches AS (
+          SELECT inline(arrays_zip(channels, times, weights)) FROM parts
+        ), placed AS (
+          SELECT channels, weights, {names["local_time"]}(CAST(times AS BIGINT), :tz) AS at FROM touches
+        )
+        SELECT channels, CAST(weekday(at) + 1 AS INT) AS weekday, hour(at) AS hour,
+               count(*) AS touches, sum(weights) AS shapley_value
+        FROM placed GROUP BY channels, weekday, hour
+        """,
+        {"tz": tz},
+        paths=_valid(spark, tables_dir).select("user_pathR", "timeline"),
+    )

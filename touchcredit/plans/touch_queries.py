@@ -206,3 +206,12 @@ def events_purchase_credit(spark: SparkSession, tables_dir: str, conversion_type
     numbered = number_touches(event_touches(spark, tables_dir, conversion_type), order=EVENT_ORDER)
     rows = J.credit_rows(J.select_journeys(J.mark_paths(numbered), True), grain=None)
     return R.credit_by_channel(rows)
+
+
+def channel_set_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converted and open journeys per set of channels, and the share that converted."""
+    sets = J.channel_sets(_marked(spark, tables_dir))
+    counted = sets.groupBy("channel_set", "set_size").agg(
+        F.count_if("converted").alias("converted"), F.count_if(~F.col("converted")).alias("open")
+    )
+    return counted.withColumn("conversion_rate", F.col("converted") / (F.col("converted") + F.col("open")))
