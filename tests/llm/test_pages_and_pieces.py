@@ -31,8 +31,9 @@ def test_odd_pages(spark):
 @given(st.text(st.sampled_from("aabehinorst  .\n\té🙂的"), max_size=60))
 def test_ids_equal_the_library_and_decode(text):
     machine = pieces.transducer(pieces.default_model())
-    ids = machine.encode(text)
-    assert machine.decode(ids) == text
+    ids, bounds = machine.encode(["", text, text])
+    assert machine.decode(ids, bounds).to_pylist() == ["", text, text]
+    ids = ids[bounds[1] : bounds[2]]
     assert ids.tolist() == SentencePieceProcessor(model_file=pieces.default_model()).encode(text)
 
 

@@ -13,8 +13,9 @@ their joined characters leaves them apart. That leaves one path to the end of a
 and at most one to any place before, so it is found depth first, longest pieces first,
 and no place is visited twice. Such models have whole numbers for scores.
 
-No piece holds a blank after another character, so a text is cut before each word
-and the paths of short words are remembered.
+No piece holds a blank after another character, and few models join letters with other
+characters, so a text is cut where no piece reaches across. Each distinct word of a batch is searched once, and all ids, and the characters they stand for,
+are then gathered from these paths by array operations.
 """
 
 from __future__ import annotations
@@ -22,20 +23,54 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Container, Iterator, Sequence
+from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from touchcredit.llm.words import slices
+
 BLANK = "\u2581"
-_WORD = re.compile(" *[^ ]+| +")
+# Ways to cut a text, the finest first: letters from signs and digits, or just before blanks.
+_LETTERS = "A-Za-z\u00c0-\u1fff\u2c00-\U0010ffff"
+_WORDS = (re.compile(f" *[{_LETTERS}]+| *[^ {_LETTERS}]+| +"), re.compile(" *[^ ]+| +"))
 # Weight of a character that no piece covers.
 _BYTES = 1e6
-_REMEMBERED = 1_000_000
+# Words and pairs of pieces remembered from batch to batch. Words are short, so a worker holds
+# some 50 MB of either at most.
+_REMEMBERED = 200_000
+_SHORT = 40
+# Characters of texts encoded at once; a longer text is encoded alone.
+_SLICE_CHARS = 1_000_000
+
+
+class Ragged:
+    """Lists of values, one after another."""
+
+    def __init__(self, lists: Sequence[bytes], kind: type) -> None:
+        self.values = np.frombuffer(b"".join(lists), kind)
+        self.lengths = np.fromiter(map(len, lists), np.int64, len(lists)) // np.dtype(kind).itemsize
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the chosen lists in a row, and the length of each."""
+        lengths = self.lengths[which]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[which] - ends + lengths, lengths)
+        return self.values[at], lengths
+
+
+def _bounds(lengths: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Where consecutive groups of so many lists begin and end among the values of the lists."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ends[np.concatenate([[0], np.cumsum(groups)])]
 
 
 class Transducer:
@@ -50,29 +85,49 @@ class Transducer:
         self.weights = {p: -model.get_score(i) for p, i in self.pieces.items()}
         self.merged = all(float(w).is_integer() for w in self.weights.values())
         self.longest = max(map(len, self.pieces))
-        self.written = [b""] * size
+        # Tells how far the characters from some place on can be read as the start of a piece.
+        self.starts = Automaton()
+        for piece in self.pieces:
+            self.starts.add_word(piece, True)
+        self.words = next(cut for cut in _WORDS if all(len(cut.findall(piece)) == 1 for piece in self.pieces))
+        written = [b""] * size
         for piece, i in self.pieces.items():
-            self.written[i] = piece.encode()
+            written[i] = piece.encode()
         for value, i in enumerate(self.bytes):
-            self.written[i] = bytes([value])
-        self.apart = lru_cache(1_000_000)(self._apart)
+            written[i] = bytes([value])
+        self.written = Ragged(written, np.uint8)
+        self.last_merge = cache(self._last_merge)
+        self.apart = lru_cache(_REMEMBERED)(self._apart)
         self.search = self._only_path if self.merged else self._shortest_path
         self.path = lru_cache(_REMEMBERED)(self._path)
 
-    def _apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both never joins any across their border."""
-        parts, border, weigh = [*left, *right], len(left), self.weights.get
-        joined = [weigh(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-        while (least := min(joined)) < np.inf:
-            at = joined.index(least)
-            if at == border - 1:
-                return False
-            border -= at < border
+    def _last_merge(self, piece: str) -> tuple[float, str, str]:
+        """Weight of the merge that completes a piece, and the two parts that it joins. A single
+        character comes before any merge."""
+        parts, weigh, last = [*piece], self.weights.get, (-np.inf, piece, piece)
+        while len(parts) > 1:
+            joined = [weigh(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+            at = joined.index(min(joined))
+            last = (joined[at], parts[at], parts[at + 1])
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del joined[at]
-            for i in range(max(0, at - 1), min(at + 1, len(joined))):
-                joined[i] = weigh(parts[i] + parts[i + 1], np.inf)
-        return True
+        return last
+
+    def _apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both never joins any across their border.
+
+        Merges are undone from the last on. Whatever then meets at the border stood there until
+        the merge just undone, so it must not join with less weight. Of two equal merges
+        that overlap, the left one comes first."""
+        until = np.inf
+        while self.weights.get(left + right, np.inf) >= until:
+            (a, _, tail), (b, head, _) = self.last_merge(left), self.last_merge(right)
+            if a == b == -np.inf:
+                return True
+            if a > b:
+                until, left = a, tail
+            else:
+                until, right = b + 0.5, head
+        return False
 
     def _shortest_path(self, word: str) -> list[str]:
         """Pieces on the path of least weight through a word's lattice."""
@@ -92,10 +147,10 @@ class Transducer:
 
     def _only_path(self, word: str) -> list[str]:
         """Pieces on the one path through a word's lattice that merging allows."""
-        pieces, apart, longest, size = self.pieces, self.apart, self.longest, len(word)
+        pieces, apart, reach = self.pieces, self.apart, self.starts.longest_prefix
         path: list[str] = []
-        blocked: set[int] = set()
-        at, end = 0, min(longest, size)
+        blocked: Container[int] = ()
+        at, size, end = 0, len(word), reach(word) or 1
         while at < size:
             while end > at:
                 piece = word[at:end]
@@ -104,32 +159,39 @@ class Transducer:
                 end -= 1
             if end > at:
                 path.append(piece)
-                at, end = end, min(end + longest, size)
+                at, end = end, end + (reach(word[end : end + self.longest]) or 1)
             else:
-                blocked.add(at)
+                blocked = {*blocked, at}
                 at, end = at - len(path.pop()), at - 1
         return path
 
     def _path(self, word: str) -> bytes:
         """Ids on a word's path, as 32-bit integers."""
-        ids: list[int] = []
-        for piece in self.search(word):
-            if piece in self.pieces:
-                ids.append(self.pieces[piece])
-            else:
-                ids.extend(self.bytes[b] for b in piece.encode())
+        path = self.search(word)
+        ids = [self.pieces.get(piece) for piece in path]
+        if None in ids:
+            ids = list(chain.from_iterable([i] if i is not None else [self.bytes[b] for b in p.encode()] for p, i in zip(path, ids, strict=True)))
         return array("i", ids).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; none for an empty one."""
-        if not text:
-            return np.empty(0, np.int32)
-        words = _WORD.findall(" " + text)
-        return np.frombuffer(b"".join([self.path(w) if len(w) < 64 else self._path(w) for w in words]), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that ``encode`` read."""
-        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's begin, with the end of the last. An empty text has none."""
+        words = [self.words.findall(" " + text) if text else [] for text in texts]
+        flat = np.empty(sum(map(len, words)), object)
+        flat[:] = list(chain.from_iterable(words))
+        which, distinct = pd.factorize(flat)
+        paths = Ragged([self.path(w) if len(w) <= _SHORT else self._path(w) for w in distinct], np.int32)
+        ids, lengths = paths.take(which)
+        return ids, _bounds(lengths, np.fromiter(map(len, words), np.int64, len(words)))
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The texts that ``encode`` read, from their ids alone."""
+        letters, lengths = self.written.take(ids)
+        ends = _bounds(lengths, np.diff(bounds))
+        # Every text that isn't empty was given a blank to start with.
+        firsts = ends[:-1][np.diff(ends) > 0]
+        ends = ends - np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
+        letters = np.delete(letters, firsts)
+        return pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters)).cast(pa.string())
 
 
 @lru_cache(1)
@@ -146,16 +208,18 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     counts as empty and has no ids. Every executor needs the model at ``model_file``.
     """
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model_file)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.iloc[start : start + 500]
-                ids = [machine.encode(text) for text in rows.text]
-                yield pd.DataFrame({"doc_id": rows.doc_id.to_numpy(), "ids": ids, "decoded": [machine.decode(x) for x in ids]})
-
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(encoded, "doc_id long, ids array<int>, decoded string")
+            texts = batch.column(1).to_pylist()
+            for part in slices(texts, _SLICE_CHARS):
+                ids, bounds = machine.encode(texts[part])
+                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+                doc_ids = batch.column(0).slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([doc_ids, lists, machine.decode(ids, bounds)], names=["doc_id", "ids", "decoded"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(encoded, "doc_id long, ids array<int>, decoded string")
 
 
 def default_model() -> str:
