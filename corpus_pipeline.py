@@ -21,16 +21,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.accepted(docs, model)
 
 
+def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row in ``_row``. Ids may be null or repeated, so
+    rows are dropped by number. They are stored, as numbers would change if rows were read anew."""
+    folder = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the least id, of each near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document, the first stored, of each near-duplicate class."""
+    rows = numbered_rows(spark, docs)
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark table."""
-    leaks = decontamination.leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(spark, docs)
+    leaks = decontamination.leaks(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
