@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchcredit.llm import decontamination, language_model, licenses, near_duplicates, quality, sanitize, secrets, toxicity
 
@@ -120,6 +121,19 @@ def test_rare_terms_far_from_their_entity_are_masked(spark):
     assert texts[0] == common
 
 
+@pytest.mark.parametrize("size", [100, 2_000])
+def test_words_of_one_document_reveal_nothing_in_any_corpus(spark, size):
+    # Every document has an address, made up for the test, and words of its own.
+    rows = [(i, f"{prose(i, 20)} p{i}@x.org word{'abcdefghij'[i % 10]}") for i in range(size)]
+    found = sanitize.disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(r.spans) == 1 for r in found)
+
+
+def test_least_share_is_the_end_of_wilsons_interval(spark):
+    shares = spark.range(1).select(*[sanitize.least_share(F.lit(k), F.lit(n)) for k, n in ((1, 1), (2, 2), (5, 10), (0, 4))]).first()
+    assert [round(x, 3) for x in shares] == [0.207, 0.342, 0.237, 0.0]
+
+
 def test_rows_with_null_or_repeated_ids_are_masked_by_their_own_places(spark):
     # The addresses are made up for the test.
     rows = [(None, "to cy@x.org"), (1, "cy@x.org wrote"), (1, "then di@x.org wrote"), (1, None), (2, "")]
@@ -143,8 +157,6 @@ def test_toxicity_without_labels(spark, odd):
 
 
 def test_language_model_counts_and_total(odd):
-    from pyspark.sql import functions as F
-
     rows = language_model.text_probabilities(odd, F.col("doc_id") < 6).collect()
     known = Counter(w for t in ["", "", "x", "x", prose(1), prose(1)] for w in language_model.tokens(t))
     assert {r.train_tokens for r in rows} == {sum(known.values())}

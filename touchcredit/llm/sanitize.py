@@ -2,12 +2,13 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. An
 entity that is masked can still be recognised by other words of the text, so the corpus
-is asked how strongly each such word points to one entity: over all documents, the
-pointwise mutual information between word and entity, as a share of the entity's own
-information. A word at or above ``DISCLOSURE`` is generalised wherever it stands in a
-document with that entity. The chance of the entity given the word is smoothed as if
-``UNSEEN`` more documents had the word and the entity only as often as any document
-has it, so one shared document counts for little in a small corpus.
+is asked how strongly each such word points to one entity: how many bits of information
+about the entity are still missing once the word is known, over all documents. A word that
+leaves ``MISSING_BITS`` or less is generalised wherever it stands in a document with that
+entity. The chance of the entity given the word is taken at the lower end of its
+confidence interval, so one shared document never suffices, however large the corpus is.
+
+Copies of a text count as documents of their own, so remove them first where they matter.
 
 Everything is a DataFrame expression. Words are counted once per document and summed
 before they are shuffled.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from touchcredit.session import checkpoint_root
 
-DISCLOSURE = 0.9
-UNSEEN = 1
+# At most so many bits: the entity is in a third of the word's documents or more.
+MISSING_BITS = 1.6
+# Standard errors below the observed share: a one-sided confidence of 97.5 %.
+CONFIDENCE = 1.96
 
 # Possessive runs, entered only at their start, read long runs of digits or letters in
 # linear time; they find what the plain patterns of the same meaning find.
@@ -100,6 +103,13 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
+def least_share(hits: Column, n: Column, z: float = CONFIDENCE) -> Column:
+    """Lower end of Wilson's interval for the share behind ``hits`` of ``n``."""
+    share = hits / n
+    spread = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+    return (share + z * z / (2 * n) - spread) / (1 + z * z / n)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """row and ``terms``, the places (start, end) of words that point to an entity of their document.
 
@@ -114,10 +124,10 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     of_term = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).checkpoint()
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both")).checkpoint()
 
-    share = F.col("n_entity") / total
-    given = (F.col("n_both") + UNSEEN * share) / (F.col("n_term") + UNSEEN)
-    known = together.join(of_term, "term").join(of_entity, "entity")
-    revealing = known.where((share < 1) & (F.log2(given / share) >= -DISCLOSURE * F.log2(share))).select("entity", "term").checkpoint()
+    # An entity of every document has nothing to disclose.
+    known = together.where("n_both > 1").join(of_term, "term").join(of_entity.where(F.col("n_entity") < total), "entity")
+    missing = -F.log2(least_share(F.col("n_both"), F.col("n_term")))
+    revealing = known.where(missing <= MISSING_BITS).select("entity", "term").checkpoint()
     words = pairs.join(revealing, ["entity", "term"], "left_semi").groupBy("row").agg(F.collect_set("term").alias("words"))
     pattern = F.concat(F.lit(f"(?iu){_START}(?:"), F.array_join("words", "|"), F.lit(f"){_END}"))
     placed = holding.join(words, "row").select("row", "found", located(F.col("text"), pattern).alias("terms"))
