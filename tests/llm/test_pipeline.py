@@ -43,3 +43,13 @@ def test_each_row_is_judged_by_itself(spark, scratch):
     assert sorted(t for t in texts if t not in clean) == sorted([prose(1), prose(2), prose(3), prose(8), "write to [email] today"])
     assert sorted(t for t in texts if t in clean) == sorted(clean)
     assert sum(r.doc_id == 2 for r in left) == 1
+
+
+def test_rows_are_numbered_with_and_without_files(spark, scratch):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "doc_id long, text string").repartition(3)
+    docs.write.parquet(scratch + "/docs")
+    for table in (docs, spark.read.parquet(scratch + "/docs")):
+        rows = corpus_pipeline.numbered_rows(spark, table)
+        assert rows.columns == ["doc_id", "text", "_row"]
+        assert len({r._row for r in rows.collect()}) == 4
+        assert sorted(map(str, rows.collect())) == sorted(map(str, rows.collect()))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.session import checkpoint_root
+from touchcredit.session import fresh_dir
 
 # At most so many bits: the entity is in a third of the word's documents or more.
 MISSING_BITS = 1.6
@@ -140,8 +140,11 @@ def disclosures(docs: DataFrame, *carried: str) -> DataFrame:
     One row for each document, repeated ones included; ``spans`` is empty where
     nothing was found. The columns named in ``carried`` come along.
     """
-    checkpoint_root(docs.sparkSession)
-    found = personal_data(docs, *carried).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    spark = docs.sparkSession
+    # A table in columns takes a third of a checkpoint's disk space.
+    folder = fresh_dir(spark, "personal_data")
+    personal_data(docs, *carried).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    found = spark.read.parquet(folder)
     term = F.transform("terms", lambda x: F.struct(x["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), x["end"].alias("end")))
     terms = revealing_terms(docs, found).select("row", term.alias("terms"))
     base = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["rank"].alias("rank"), x["end"].alias("end")))
