@@ -8,7 +8,8 @@ columns of the documents they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm import decontamination, near_duplicates, pieces, sanitize, toxicity
@@ -23,10 +24,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with a number for each row in ``_row``. Ids may be null or repeated, so
-    rows are dropped by number. They are stored, as numbers would change if rows were read anew."""
-    folder = fresh_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+    rows are dropped by number: that of their file, and their place in it, which stay the
+    same however often the file is read. Documents that don't come from Parquet are stored first."""
+    place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        folder = fresh_dir(spark, "documents")
+        docs.write.parquet(folder)
+        placed = spark.read.parquet(folder).select("*", *place)
+    # One row a file: a list that the driver holds anyway.
+    files = placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    rows = placed.join(F.broadcast(files), "_file")
+    return rows.select(*docs.columns, (F.col("_number").cast("long") * F.lit(2**40) + F.col("_place")).alias("_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
