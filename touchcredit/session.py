@@ -50,6 +50,19 @@ def table_exists(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+def leave_mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Record a fact as an empty file, which is there as a whole or not at all."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
+
+
+def marks(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marks left in a folder, in no order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
 def conf_int(spark: SparkSession, key: str, default: int) -> int:
     """Integer tunable ``spark.touchcredit.<key>`` with a default."""
     value = spark.conf.get(_PREFIX + key, None)

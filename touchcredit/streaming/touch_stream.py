@@ -10,7 +10,7 @@ old the journeys it changes.
 
 Raw ad deliveries are deduplicated the same way into a clean touch table keyed
 by event id, keeping each touch's earliest-loaded delivery, with touches from
-unknown sources written to a quarantine table.
+unknown sources in a table of their own.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from touchcredit.functions.channels import is_known_source
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
-from touchcredit.session import checkpoint_root
+from touchcredit.session import checkpoint_root, table_exists
 from touchcredit.sources.tables import first_deliveries
-from touchcredit.streaming.journey_store import Derivation, merge_touches, read_table
+from touchcredit.streaming.journey_store import Derivation, append_sorted, current_rows, merge_touches, read_table
 
 CHANNEL_TOUCH_SCHEMA = "user_id bigint, event_id bigint, ts_ms bigint, channel string, is_conversion boolean"
 AD_TOUCH_SCHEMA = (
@@ -39,18 +39,13 @@ DEFAULT_DELIVERY_BUCKETS = 64
 
 def converted_paths_of(touches: DataFrame) -> DataFrame:
     """Path rows of the converted journeys of whole users' touches."""
-    marked = J.select_journeys(J.mark_paths(number_touches(touches)), True)
-    paths = J.path_strings(marked)
-    users = touches.select("user_id", "bucket").dropDuplicates(["user_id"])
-    return paths.join(users, "user_id")
+    return J.path_strings(J.select_journeys(J.mark_paths(number_touches(touches)), True))
 
 
 def channel_credit_of(touches: DataFrame) -> DataFrame:
-    """Converted-journey credit per bucket and channel of whole users' touches."""
-    marked = J.select_journeys(J.mark_paths(number_touches(touches.drop("bucket"))), True)
-    users = touches.select("user_id", "bucket").dropDuplicates(["user_id"])
-    rows = J.credit_rows(marked, grain=None).join(users, "user_id")
-    return rows.groupBy("bucket", "channels").agg(F.sum("shapley_value").alias("shapley_value"))
+    """Converted-journey credit per user and channel of whole users' touches."""
+    rows = J.credit_rows(J.select_journeys(J.mark_paths(number_touches(touches)), True), grain=None)
+    return rows.groupBy("user_id", "channels").agg(F.sum("shapley_value").alias("shapley_value"))
 
 
 def start_touch_stream(
@@ -83,42 +78,34 @@ PATH_TABLES: Mapping[str, Derivation] = {"converted_paths": converted_paths_of}
 
 def stream_credit_result(spark: SparkSession, store_dir: str) -> DataFrame:
     """Current total credit per channel over converted journeys."""
-    return read_table(spark, store_dir, "channel_credit").groupBy("channels").agg(
+    return current_rows(spark, store_dir, "channel_credit").groupBy("channels").agg(
         F.sum("shapley_value").alias("shapley_value")
     )
 
 
 def stream_paths_result(spark: SparkSession, store_dir: str) -> DataFrame:
     """Current path rows of converted journeys."""
-    return read_table(spark, store_dir, "converted_paths").select("user_id", "journey_no", "user_pathR", "timeline")
+    return current_rows(spark, store_dir, "converted_paths").select("user_id", "journey_no", "user_pathR", "timeline")
 
 
-def merge_deliveries(spark: SparkSession, store_dir: str, batch: DataFrame, buckets: int = DEFAULT_DELIVERY_BUCKETS) -> list[int]:
-    """Merge a batch of raw deliveries into ``<store>/first``: one row per touch, its
-    earliest-loaded delivery, with ``known`` telling whether its source is known.
+def merge_deliveries(spark: SparkSession, store_dir: str, batch: DataFrame, buckets: int = DEFAULT_DELIVERY_BUCKETS) -> None:
+    """Merge a batch of raw deliveries into ``<store>/first``, which is only ever added to:
+    a touch's delivery, if it was loaded before any that is stored of the touch.
 
-    Deliveries are only ever added to ``<store>/deliveries``, so a merge that stops
-    anywhere loses none, and its retry derives the same rows. Both tables are bucketed
-    by event id; a batch rewrites the first deliveries of its own buckets.
+    A merge reads the ids and load times in the buckets of its own touches and writes what is
+    new. Merging a batch again, or after a stop, adds nothing, or copies that drop out when
+    touches are read.
     """
     store = store_dir.rstrip("/")
     checkpoint_root(spark)
-    new = batch.withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
-    affected = sorted(r[0] for r in new.select("bucket").distinct().collect())
-    if not affected:
-        return []
-    new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{store}/deliveries")
-    stored = spark.read.schema(new.schema).option("basePath", f"{store}/deliveries").parquet(f"{store}/deliveries")
-    first = first_deliveries(stored.where(F.col("bucket").isin(affected)).select(*new.columns))
-    (
-        first.withColumn("known", is_known_source(F.col("src")))
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{store}/first")
-    )
-    return affected
+    new = first_deliveries(batch).withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
+    if table_exists(spark, f"{store}/first"):
+        stored = spark.read.schema(new.schema).parquet(f"{store}/first")
+        # Buckets without a touch of the batch are pruned when the join runs.
+        known = stored.join(F.broadcast(new.select("bucket").distinct()), "bucket", "left_semi")
+        known = known.groupBy("event_id").agg(F.min("loaded_at").alias("_known"))
+        new = new.join(known, "event_id", "left").where("_known is null or loaded_at < _known").drop("_known")
+    append_sorted(new.checkpoint(), f"{store}/first", "event_id")
 
 
 def start_delivery_stream(
@@ -138,11 +125,15 @@ def start_delivery_stream(
     )
 
 
+def _stored_touches(spark: SparkSession, store_dir: str) -> DataFrame:
+    return first_deliveries(read_table(spark, store_dir, "first"))
+
+
 def clean_touch_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """Touches from known sources, one row each."""
-    return read_table(spark, store_dir, "first").where("known").drop("known")
+    return _stored_touches(spark, store_dir).where(is_known_source(F.col("src")))
 
 
 def quarantined_touch_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """Touches from unknown or null sources, one row each."""
-    return read_table(spark, store_dir, "first").where("not known").drop("known")
+    return _stored_touches(spark, store_dir).where(~is_known_source(F.col("src")))

@@ -13,7 +13,7 @@ largest event time seen minus the limit) drives two things:
 
 Each micro-batch is merged into a journey store
 (:mod:`touchcredit.streaming.journey_store`) whose derived table holds credit
-per bucket, channel and conversion day. After the merge, credit of days that
+per user, channel and conversion day. After the merge, credit of days that
 closed since the last emission is written to ``<store>/closed_days``, one
 partition per day (dynamic overwrite, so a replayed batch writes the same
 partitions again). The conversion day is the UTC day of the converting touch.
@@ -28,12 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 from touchcredit.functions.timefmt import MS_PER_DAY
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
-from touchcredit.session import table_exists
-from touchcredit.streaming.journey_store import merge_touches, read_table
+from touchcredit.session import leave_mark, marks
+from touchcredit.streaming.journey_store import current_rows, merge_touches
 from touchcredit.streaming.touch_stream import CHANNEL_TOUCH_SCHEMA
 
 DEFAULT_LATENESS = "2 days"
-CREDIT_SCHEMA = "channels string, conv_day_no bigint, shapley_value double"
+CREDIT_SCHEMA = "user_id bigint, channels string, conv_day_no bigint, shapley_value double"
 _LATENESS_MS = {"day": MS_PER_DAY, "hour": 3_600_000, "minute": 60_000, "second": 1000}
 
 
@@ -44,34 +44,30 @@ def lateness_ms(lateness: str) -> int:
 
 
 def conversion_day_credit_of(touches: DataFrame) -> DataFrame:
-    """Converted-journey credit per bucket, channel and UTC conversion day of
-    whole users' touches."""
-    numbered = number_touches(touches.drop("bucket"))
-    marked = J.select_journeys(J.mark_paths(numbered), True)
-    rows = J.credit_rows(marked, grain=None)
+    """Converted-journey credit per user, channel and UTC conversion day of whole users' touches."""
+    numbered = number_touches(touches)
+    rows = J.credit_rows(J.select_journeys(J.mark_paths(numbered), True), grain=None)
     conv_day = (
         J.journey_stats(numbered)
         .where("converted")
         .select("user_id", "journey_no", F.floor(F.col("conversion_ms") / F.lit(MS_PER_DAY)).alias("conv_day_no"))
     )
-    users = touches.select("user_id", "bucket").dropDuplicates(["user_id"])
     return (
         rows.join(conv_day, ["user_id", "journey_no"])
-        .join(users, "user_id")
-        .groupBy("bucket", "channels", "conv_day_no")
+        .groupBy("user_id", "channels", "conv_day_no")
         .agg(F.sum("shapley_value").alias("shapley_value"))
     )
 
 
-def _read_meta(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
-    if not table_exists(spark, f"{store}/meta"):
-        return None, None
-    row = spark.read.parquet(f"{store}/meta").first()
-    return (row.max_ts, row.emitted_through) if row else (None, None)
+def _progress(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
+    """The newest touch time so far and the last day emitted. Both only ever grow, so each
+    step leaves a mark of its own and the largest one holds."""
+    steps = [tuple(map(int, name.split("_"))) for name in marks(spark, f"{store}/progress")]
+    return max(steps, default=(None, None))
 
 
 def _emit_closed_days(spark: SparkSession, store: str, batch_max: int | None, lateness: int) -> None:
-    max_ts, emitted = _read_meta(spark, store)
+    max_ts, emitted = _progress(spark, store)
     if batch_max is not None:
         max_ts = batch_max if max_ts is None else max(max_ts, batch_max)
     if max_ts is None:
@@ -79,7 +75,7 @@ def _emit_closed_days(spark: SparkSession, store: str, batch_max: int | None, la
     # Days whose end is at or before the watermark are closed.
     closed_through = (max_ts - lateness) // MS_PER_DAY - 1
     if emitted is None or closed_through > emitted:
-        credit = read_table(spark, store, "conversion_day_credit", CREDIT_SCHEMA).where(F.col("conv_day_no") <= closed_through)
+        credit = current_rows(spark, store, "conversion_day_credit", CREDIT_SCHEMA).where(F.col("conv_day_no") <= closed_through)
         if emitted is not None:
             credit = credit.where(F.col("conv_day_no") > emitted)
         out = credit.groupBy("channels", "conv_day_no").agg(F.sum("shapley_value").alias("shapley_value")).select(
@@ -91,8 +87,7 @@ def _emit_closed_days(spark: SparkSession, store: str, batch_max: int | None, la
             f"{store}/closed_days"
         )
         emitted = closed_through
-    meta = spark.createDataFrame([(max_ts, emitted)], "max_ts bigint, emitted_through bigint")
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{store}/meta")
+    leave_mark(spark, f"{store}/progress", f"{max_ts}_{emitted}")
 
 
 def start_watermarked_credit(
@@ -112,7 +107,7 @@ def start_watermarked_credit(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
         touches = batch.drop("event_time")
-        newest, _ = _read_meta(session, store)
+        newest, _ = _progress(session, store)
         if newest is not None:
             # Spark drops late rows by the watermark of the batch before; days close by
             # the newest touch so far, so rows are held to that limit here.
