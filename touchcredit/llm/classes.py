@@ -14,17 +14,18 @@ def linked_classes(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     Two alternating steps point nodes at smaller ones until nothing changes: first
     the larger neighbours of each node go to the least of its neighbourhood, then
     the smaller ones do. The number of steps grows with the logarithm of the longest
-    chain. Least neighbours come from a grouped minimum and a join, so a node with
-    very many links needs no task of its own. Null ends and self-links are ignored.
+    chain. Least neighbours come from a grouped minimum, stored before it is joined, so
+    that Spark can split the links of a node with very many over several tasks. Null ends
+    and self-links are ignored.
     """
     checkpoint_root(links.sparkSession)
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(f"{a} <> {b}").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
         edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        least = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         lower = edges.join(least, "u")
         edges = lower.select("v", "m").where("v <> m").union(least.select("u", "m")).toDF("u", "v").distinct().checkpoint()
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
