@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from touchcredit.functions.timefmt import MS_PER_DAY, format_all_buckets, local_date_ms, window_bounds
 from touchcredit.operators import journeys as J
 from touchcredit.operators import reports as R
+from touchcredit.operators.intervals import credit_intervals as intervals
+from touchcredit.operators.removal import removal_credit
 from touchcredit.operators.sequence import number_touches
 from touchcredit.sources.tables import (
     EVENT_ORDER,
@@ -215,3 +217,17 @@ def channel_set_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("converted").alias("converted"), F.count_if(~F.col("converted")).alias("open")
     )
     return counted.withColumn("conversion_rate", F.col("converted") / (F.col("converted") + F.col("open")))
+
+
+def markov_removal_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversions split among channels by what would be lost without each of them,
+    learned from converted and open journeys alike."""
+    return removal_credit(_marked(spark, tables_dir))
+
+
+def credit_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shapley credit per channel with a 95% interval over resampled users."""
+    rows = converted_credit_rows(spark, tables_dir, grain=None)
+    by_user = rows.groupBy("user_id", "channels").agg(F.sum("shapley_value").alias("shapley_value")).checkpoint()
+    users = read_table(spark, tables_dir, "channel_touches").select("user_id").distinct().count()
+    return intervals(by_user, users)
