@@ -28,7 +28,7 @@ def resampled_totals(users: np.ndarray, amounts: np.ndarray, of: int, resamples:
     random = np.random.default_rng(seed)
     shares = np.append(users, of - users.sum()) / of
     step = max(1, _CELLS // len(shares))
-    draws = [random.multinomial(of, shares, min(step, resamples - at))[:, :-1] @ amounts for at in range(0, resamples, step)]
+    draws = [(random.multinomial(of, shares, min(step, resamples - at))[:, :-1] * amounts).sum(1) for at in range(0, resamples, step)]
     return np.sort(np.concatenate(draws))
 
 
