@@ -190,3 +190,28 @@ def test_secrets(spark):
     found = secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.doc_id for r in found) == list(range(40))
     assert secrets.secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_customary_wordings_of_licences(spark):
+    header = """// This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    texts = {
+        "MIT": "It is licensed under the MIT License.",
+        "GPL-3.0": header.replace("\n        ", " "),
+        "GPL-2.0": header.replace("version 3", "version 2"),
+        "LGPL-3.0": header.replace("GNU General", "GNU Lesser General"),
+        "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+    }
+    rows = [(i, f"{prose(i)} {text} {prose(i + 50)}") for i, text in enumerate(texts.values())] + [(9, prose(9) + " the license of this free software")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
+def test_short_passwords_and_url_logins(spark):
+    # The credentials are made up for the test.
+    texts = ['password = "Tr0ub4dor&1"', "see postgres://ann:S3cr3t!pw@db.local/x", "my_very_long_service_token: q9!x7zz", "MIXED_PWD=ab12cd."]
+    values = ["Tr0ub4dor&1", "S3cr3t!pw", "q9!x7zz", "ab12cd"]
+    rows = [(i, f"é {text} {prose(i)}") for i, text in enumerate(texts)] + [(i, f"{prose(i)} password: required internationalisation") for i in range(10, 30)]
+    found = {r.doc_id: r for r in secrets.secrets(spark.createDataFrame(rows * 3, "doc_id long, text string")).collect()}
+    assert {i: r.value for i, r in found.items()} == dict(enumerate(values))
+    assert all(rows[i][1][r.start : r.end] == r.value for i, r in found.items())

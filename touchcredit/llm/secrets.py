@@ -4,8 +4,11 @@ The forest sees a candidate's length, how often its characters change class, how
 different ones it has, how much of it dictionary words cover, whether it is part of a
 path, and whether the words before it speak of a credential. It learns from labelled
 findings. Where none are given, candidates whose form leaves no doubt serve as such:
-issued key formats and quoted credential assignments are secrets; plain words, numbers
-and addresses aren't.
+issued key formats and credential assignments are secrets; plain words, numbers and
+addresses aren't.
+
+Candidates are long runs of key characters anywhere, and whatever is assigned to a name
+that speaks of a credential or stands as the password of a URL, however short.
 """
 
 from __future__ import annotations
@@ -19,14 +22,20 @@ from pyspark.sql import functions as F
 from touchcredit.llm.sanitize import located
 from touchcredit.session import checkpoint_root
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+# What comes before an assigned value: a name that ends in a word for a credential, or a URL's user.
+_ASSIGNED = (
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9_-]{1,64}+(?<=(?i:password|passwd|pwd|secret|token|api.?key|access.?key|credentials?))"
+    r"[\"']?\s{0,3}[:=]{1,2}\s{0,3}[\"']?"
+)
+_URL_USER = r"://[^\s:/@]{1,64}:"
+CANDIDATE = rf"{_URL_USER}[^\s/@]{{1,256}}(?=@)|{_ASSIGNED}[^\s\"'<>,;]{{5,}}(?<![.)])|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
 MAX_FINDINGS = 20_000
 DICTIONARY_WORDS = 200
 CONTEXT = 40
 SECRET_AT = 0.5
 FEATURES = ["length", "changes", "variety", "digits", "dictionary", "in_path", "named"]
 
-_NAMED = r"(?i)(?:passw(?:or)?d|token|secret|api.?key|access.?key|credential|auth)\W{0,5}$"
+_NAMED = rf"(?i)(?:(?:passw(?:or)?d|pwd|token|secret|api.?key|access.?key|credentials?|auth)\W{{0,5}}|{_URL_USER})$"
 _ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})$"
 
 
@@ -34,9 +43,11 @@ def candidates(docs: DataFrame) -> DataFrame:
     """doc_id, start, end, value, and the text before and after of every candidate."""
     text = F.col("text")
     found = docs.select("doc_id", "text", F.explode(located(text, CANDIDATE)).alias("x")).where("text is not null")
-    start = F.greatest(F.col("x.start") - CONTEXT, F.lit(0))
-    before, after = F.substr(text, start + 1, F.col("x.start") - start), F.substr(text, F.col("x.end") + 1, F.lit(CONTEXT))
-    return found.select("doc_id", "x.start", "x.end", F.col("x.match").alias("value"), before.alias("before"), after.alias("after"))
+    value = F.regexp_replace("x.match", rf"\A(?:{_URL_USER}|{_ASSIGNED})(?=.)", "")
+    placed = found.select("doc_id", "text", value.alias("value"), "x.end").withColumn("start", F.col("end") - F.length("value"))
+    first = F.greatest(F.col("start") - CONTEXT, F.lit(0))
+    before, after = F.substr(text, first + 1, F.col("start") - first), F.substr(text, F.col("end") + 1, F.lit(CONTEXT))
+    return placed.select("doc_id", "start", "end", "value", before.alias("before"), after.alias("after"))
 
 
 def dictionary(found: DataFrame) -> list[str]:
