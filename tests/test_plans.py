@@ -41,3 +41,8 @@ def test_journey_pipeline_shuffles_touch_rows_once(spark, data_root):
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, \d+\)", plan)
     assert plan.count("FileScan") == 1
+
+
+def test_dated_credit_reads_and_numbers_touches_once(spark, data_root):
+    plan = _plan(ad_queries.standard_reports(spark, _sf(data_root)))
+    assert plan.count("FileScan") == 1
