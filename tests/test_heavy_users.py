@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from touchcredit.operators.sequence import number_touches
 from touchcredit.plans import run_queries
 
 
@@ -28,3 +30,12 @@ def _check_last_shuffle(df):
 
 def test_runs_are_credited_where_touches_were_numbered(spark, data_root, small_blocks):
     _check_last_shuffle(run_queries.run_batch_attribution(spark, f"{data_root}/sf0.001"))
+
+
+def test_a_user_of_150_000_touches_is_cut_by_default(spark):
+    rows = spark.range(150_000).select(
+        F.lit(1).cast("long").alias("user_id"), F.col("id").alias("event_id"), F.col("id").alias("ts_ms"), (F.col("id") % 7 == 0).alias("is_conversion")
+    )
+    sizes = [r["count"] for r in number_touches(rows).groupBy("time_block").count().collect()]
+    assert sum(sizes) == 150_000
+    assert max(sizes) <= 100_000
