@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.operators.sequence import number_touches
-from touchcredit.plans import run_queries
+from touchcredit.plans import ad_queries, run_queries
 
 
 @pytest.fixture()
@@ -39,3 +39,7 @@ def test_a_user_of_150_000_touches_is_cut_by_default(spark):
     sizes = [r["count"] for r in number_touches(rows).groupBy("time_block").count().collect()]
     assert sum(sizes) == 150_000
     assert max(sizes) <= 100_000
+
+
+def test_depths_are_credited_where_touches_were_numbered(spark, data_root, small_blocks):
+    _check_last_shuffle(ad_queries.credit_by_depth(spark, f"{data_root}/sf0.001"))
