@@ -43,3 +43,7 @@ def test_a_user_of_150_000_touches_is_cut_by_default(spark):
 
 def test_depths_are_credited_where_touches_were_numbered(spark, data_root, small_blocks):
     _check_last_shuffle(ad_queries.credit_by_depth(spark, f"{data_root}/sf0.001"))
+
+
+def test_restated_credit_is_summed_where_touches_were_numbered(spark, data_root, small_blocks):
+    _check_last_shuffle(ad_queries.credit_restatement(spark, f"{data_root}/sf0.001"))
