@@ -45,18 +45,13 @@ def lateness_ms(lateness: str) -> int:
 
 def conversion_day_credit_of(touches: DataFrame) -> DataFrame:
     """Converted-journey credit per user, channel and UTC conversion day of whole users' touches."""
-    numbered = number_touches(touches)
-    rows = J.credit_rows(J.select_journeys(J.mark_paths(numbered), True), grain=None)
-    conv_day = (
-        J.journey_stats(numbered)
-        .where("converted")
-        .select("user_id", "journey_no", F.floor(F.col("conversion_ms") / F.lit(MS_PER_DAY)).alias("conv_day_no"))
-    )
-    return (
-        rows.join(conv_day, ["user_id", "journey_no"])
-        .groupBy("user_id", "channels", "conv_day_no")
-        .agg(F.sum("shapley_value").alias("shapley_value"))
-    )
+
+    def credited(numbered: DataFrame) -> DataFrame:
+        rows = J.credit_rows(J.select_journeys(J.mark_paths(numbered), True), grain=None)
+        day = F.floor(F.col("conversion_ms") / F.lit(MS_PER_DAY)).alias("conv_day_no")
+        return rows.groupBy("user_id", "channels", day).agg(F.sum("shapley_value").alias("shapley_value"))
+
+    return number_touches(touches, then=credited)
 
 
 def _progress(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
