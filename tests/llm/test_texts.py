@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,32 @@ def test_language_model_counts_and_total(odd):
     assert by_id[1].n_tokens == 1
 
 
+@pytest.mark.parametrize("common", [0, 40, 1 << 18])
+def test_every_word_is_a_context(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    texts = [" ".join(f"w{i}" for i in range(600))] * 3 + ["w500 w501", "w500 w1", "w500 new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in language_model.text_probabilities(docs, F.col("doc_id") < 3).collect()}
+    counts = Counter(w for t in texts[:3] for w in language_model.tokens(t))
+    for i, r in rows.items():
+        own = language_model.tokens(texts[i])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), 3 * 601)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (3 * 601 + 0.5 * 602)) for w in own))
+    assert rows[3].score > rows[4].score + 1
+
+
+def test_probabilities_of_what_follows_add_up_to_one(spark):
+    outcomes = ["a", "b", "c", "new"]
+    texts = ["a b a c a b", "b c", "c a a", "", *outcomes, *[f"{x} {y}" for x in outcomes for y in outcomes]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    p = {texts[r.doc_id]: 10**r.score for r in language_model.text_probabilities(docs, F.col("doc_id") < 3).collect()}
+    # p(x y) / p(x) = P(y | x) P(end | y) / P(end | x). If all that may follow x adds up to one, this gives 1 / P(end | x).
+    ratios = np.array([[p[f"{x} {y}"] / p[x] for y in outcomes] for x in outcomes])
+    inverse_ends = np.linalg.solve(np.eye(4) - ratios, np.ones(4))
+    assert (inverse_ends > 1).all()
+    assert p[""] + sum(p[x] * e for x, e in zip(outcomes, inverse_ends, strict=True)) == pytest.approx(1)
+
+
 def test_quality_counts(spark, odd):
     texts = ["a b c d e x a b c d e", "l\nl\n\n \nl #*", "a a a a a a a", "one", None]
     rows = {r.doc_id: r for r in quality.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
