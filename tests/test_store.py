@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
 from touchcredit.operators import journeys as J
 from touchcredit.operators.sequence import number_touches
-from touchcredit.streaming import journey_store
-from touchcredit.streaming.touch_stream import CHANNEL_TOUCH_SCHEMA
+from touchcredit.streaming import journey_store, touch_stream
+from touchcredit.streaming.touch_stream import AD_TOUCH_SCHEMA, CHANNEL_TOUCH_SCHEMA
 from touchcredit.streaming.watermarked import closed_day_credit, start_watermarked_credit
 
 from tests.test_journeys import SCHEMA, TOUCHES
@@ -109,3 +110,14 @@ def test_a_stream_that_stopped_while_recording_its_progress_resumes(spark, scrat
     start_watermarked_credit(spark, source, f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
     closed = {r.conversion_day: r.shapley_value for r in closed_day_credit(spark, f"{scratch}/store").collect()}
     assert closed == {"1970-01-03": 1.0, "1970-01-21": 1.0}
+
+
+def test_clean_touches_are_read_in_parts_that_do_not_grow(spark, scratch, monkeypatch):
+    monkeypatch.setattr(touch_stream, "TASK_DELIVERIES", 10)
+    loaded = [datetime(2024, 1, day) for day in (3, 1, 2)]
+    for at in loaded:
+        rows = [(i, i, i, "ga" if i % 4 else "other", *[None] * 11, at) for i in range(200)]
+        touch_stream.merge_deliveries(spark, scratch, spark.createDataFrame(rows, AD_TOUCH_SCHEMA), buckets=2)
+    clean = touch_stream.clean_touch_table(spark, scratch)
+    assert {(r.event_id, r.loaded_at) for r in clean.collect()} == {(i, loaded[1]) for i in range(200) if i % 4}
+    assert clean.count() == 150 and clean.rdd.getNumPartitions() == 40

@@ -35,6 +35,8 @@ AD_TOUCH_SCHEMA = (
     "ga_sessioncount string, creative_id string, ad_id string, goal_number string, loaded_at timestamp"
 )
 DEFAULT_DELIVERY_BUCKETS = 64
+# Stored deliveries that one task reads at most, about, when the clean touches are read.
+TASK_DELIVERIES = 500_000
 
 
 def converted_paths_of(touches: DataFrame) -> DataFrame:
@@ -126,7 +128,14 @@ def start_delivery_stream(
 
 
 def _stored_touches(spark: SparkSession, store_dir: str) -> DataFrame:
-    return first_deliveries(read_table(spark, store_dir, "first"))
+    """One row per touch, in more parts than the session's setting if the table asks for them.
+
+    A merge stores at most one delivery of a touch, so dealing them out by touch is even."""
+    stored = read_table(spark, store_dir, "first")
+    parts = -(-stored.count() // TASK_DELIVERIES)
+    if parts > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        stored = stored.repartition(parts, "event_id")
+    return first_deliveries(stored)
 
 
 def clean_touch_table(spark: SparkSession, store_dir: str) -> DataFrame:
