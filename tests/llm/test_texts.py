@@ -182,6 +182,11 @@ def test_every_word_is_a_context(spark, monkeypatch, common):
     assert rows[3].score > rows[4].score + 1
 
 
+def test_no_join_collects_words_on_the_driver(odd):
+    plan = language_model.text_probabilities(odd, F.col("doc_id") < 6)._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in plan
+
+
 def test_probabilities_of_what_follows_add_up_to_one(spark):
     outcomes = ["a", "b", "c", "new"]
     texts = ["a b a c a b", "b c", "c a a", "", *outcomes, *[f"{x} {y}" for x in outcomes for y in outcomes]]
