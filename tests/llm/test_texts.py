@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.llm import decontamination, language_model, licenses, near_duplicates, quality, sanitize, secrets, toxicity
+from touchcredit.session import ReplacedTables
 
 SCHEMA = "doc_id long, text string, lang string, seed long, row long"
 
@@ -248,3 +251,24 @@ def test_short_passwords_and_url_logins(spark):
     found = {r.doc_id: r for r in secrets.secrets(spark.createDataFrame(rows * 3, "doc_id long, text string")).collect()}
     assert {i: r.value for i, r in found.items()} == dict(enumerate(values))
     assert all(rows[i][1][r.start : r.end] == r.value for i, r in found.items())
+
+
+def test_blocks_of_pairs_are_read_in_bounded_portions():
+    keys = np.sort(np.random.default_rng(1).integers(-(1 << 57), 1 << 57, 100_000))
+    values = {"key": keys, "text": np.arange(100_000) % 700, "gain": np.linspace(-9, 9, 100_000)}
+    blocks = language_model._blocks(np.append(np.arange(0, 100_000, 1_000), 100_000), values)
+    portions = list(language_model._portions(iter([blocks]), "key", 80_000))
+    assert max(len(p) for p in portions) <= 11
+    read = [language_model._flat(p, [*values]) for p in portions]
+    for c, v in values.items():
+        assert (np.concatenate([r[c] for r in read]) == v.astype(read[0][c].dtype)).all()
+    assert len(pa.compress(blocks.column("key").buffers()[2], "lz4_raw", asbytes=True)) < 0.8 * keys.nbytes
+
+
+def test_a_table_stored_anew_replaces_only_the_last_of_its_name(spark):
+    tables = ReplacedTables(spark, "replaced")
+    first, other = tables.store("a", spark.range(3)), tables.store("b", spark.range(5))
+    files = [f.removeprefix("file://") for f in first.inputFiles()]
+    again = tables.store("a", first.where("id > 0"))
+    assert (again.count(), other.count()) == (2, 5)
+    assert files and not any(os.path.exists(f) for f in files)
